@@ -47,6 +47,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(landed_path(spark, tables_dir, name))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared
+    checkpoint folder, so reuse and task retries do not recompute it."""
+    from longshot.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project and cast to a fixed schema, in its column order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
