@@ -46,13 +46,15 @@ def _fixture_pick(c: str) -> str:
     return f"CASE WHEN s.season IS NOT NULL THEN s.{c} ELSE w.{c} END AS {c}"
 
 
-UPSERT_FIXTURES_SQL = f"""
-WITH w AS ({DEDUP_FIXTURE_BATCH_SQL})
+# Merge of winner rows ``w`` (defined by the query that uses it) into fixtures.
+FIXTURE_MERGE_BODY = f"""
 SELECT {", ".join(_fixture_pick(c) for c in _FIXTURE_COLUMNS)}
 FROM fixtures s FULL OUTER JOIN w
   ON s.season = w.season AND s.round = w.round AND s.home_team = w.home_team AND s.away_team = w.away_team
 """
 
+UPSERT_FIXTURES_SQL = f"WITH w AS ({DEDUP_FIXTURE_BATCH_SQL})" + FIXTURE_MERGE_BODY
+
 _SEASONLESS_UPDATES = ["weekday", "date", "home_goals", "away_goals", "league", "season"]
 
 
