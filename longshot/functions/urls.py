@@ -11,6 +11,7 @@ def match_id(url: str | Column) -> Column:
     after its last ``-``, then before the next ``/``. A URL with fewer than six
     slashes keeps the whole URL as the first piece."""
     u = F.col(url) if isinstance(url, str) else url
-    tail = F.element_at(F.split(u, "/", 7), -1)
+    slashes = F.length(u) - F.length(F.replace(u, F.lit("/"), F.lit("")))
+    tail = F.when(slashes >= 6, F.element_at(F.split(u, "/", 7), -1)).otherwise(u)
     after_dash = F.substring_index(tail, "-", -1)
     return F.substring_index(after_dash, "/", 1)

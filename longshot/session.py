@@ -13,7 +13,8 @@ KEY_REDACTION = "(?i)0x[0-9a-f]{64}"
 
 
 def build_session(master: str | None = None, app_name: str = "longshot",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Session with the settings these jobs rely on.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "longshot",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.redaction.string.regex", KEY_REDACTION)
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

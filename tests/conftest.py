@@ -30,7 +30,7 @@ def tables_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = build_session(master="local[4]", shuffle_partitions=8)
+    s = build_session(master="local[4]", shuffle_partitions=8, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
