@@ -37,10 +37,14 @@ def payload_key(spark: SparkSession) -> bytes:
     return derive_key(password, salt)
 
 
-def odds_batch(links: DataFrame, responses: DataFrame, key: bytes, keep_dropped: bool = False,
-               bookie_id: str = BOOKIE_ID, bookie_name: str = BOOKIE_NAME) -> DataFrame:
-    """Typed odds rows of every paired match page that has a link."""
-    paired = R.pair_payloads(R.decode_payloads(responses, key))
+def odds_batch(links: DataFrame, responses: DataFrame | None, key: bytes, keep_dropped: bool = False,
+               bookie_id: str = BOOKIE_ID, bookie_name: str = BOOKIE_NAME,
+               decoded: DataFrame | None = None) -> DataFrame:
+    """Typed odds rows of every paired match page that has a link; already
+    decoded payloads may be passed instead of raw responses."""
+    if decoded is None:
+        decoded = R.decode_payloads(responses, key)
+    paired = R.pair_payloads(decoded)
     best = L.latest_links(links).select(F.col("url").alias("match_url"), "competition", "season",
                                         "home_team", "away_team")
     return extract_odds(paired.join(best, on="match_url", how="inner"), bookie_id, bookie_name,

@@ -100,9 +100,10 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        if schema is None:
+            return reader.parquet(path)
+        # Partition columns come back last; restore the schema's order.
+        return reader.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               schema: T.StructType | None = None) -> DataFrame:
