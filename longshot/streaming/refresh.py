@@ -168,7 +168,9 @@ class CapturesRefresh(Refresh):
         self.now = now
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        decoded = R.decode_payloads(batch, self.key).where(F.col("plaintext").isNotNull())
+        # Materialized before filtering, so the filter is not pushed into the
+        # decoding projections.
+        decoded = materialize(R.decode_payloads(batch, self.key)).where(F.col("plaintext").isNotNull())
         url = F.col("response_url")
         kinds = decoded.withColumn("kind", F.when(url.contains(R.ODDS_MARK), F.lit("odds"))
                                    .when(url.contains(R.SCORE_MARK), F.lit("score"))).where(F.col("kind").isNotNull())

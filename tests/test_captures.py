@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from longshot import schemas
-from longshot.functions.codec import decode_body, decode_body_lenient, derive_key, encode_body
+from longshot.functions.codec import derive_key, encode_body, with_plaintext
 from longshot.operators.odds import classify, extract_odds
 from longshot.plans import odds as J
 from longshot.plans import odds_sql as Q
@@ -43,7 +43,7 @@ def test_decode_round_trip(spark):
     # Strip the outer padding from half of the bodies, as captures sometimes do.
     stripped = enc.select("t", F.regexp_replace("body", "=+$", "").alias("body"))
     for frame in (enc, stripped):
-        got = frame.select("t", decode_body("body", KEY).alias("p")).collect()
+        got = with_plaintext(frame, "body", KEY, "p").collect()
         assert all(r.t == r.p for r in got)
 
 
@@ -55,8 +55,8 @@ def test_decode_failures(spark):
         encode_body("t", derive_key("other", "salt"), "iv").alias("b")).first().b
     bodies = ["<html><body>429 Too Many Requests</body></html>", good[: len(good) // 2], other_key, None]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    strict = [r.p for r in df.select(decode_body("body", KEY).alias("p")).collect()]
-    lenient = [r.p for r in df.select(decode_body_lenient("body", KEY).alias("p")).collect()]
+    strict = [r.p for r in with_plaintext(df, "body", KEY, "p").collect()]
+    lenient = [r.p for r in with_plaintext(df, "body", KEY, "p", lenient=True).collect()]
     assert strict == [None, None, None, None]
     assert lenient == ["", "", "", ""]
 
@@ -66,7 +66,7 @@ def test_lenient_needs_padding(spark):
         encode_body("t", KEY, "iv").alias("b")).first().b
     unpadded = body.rstrip("=")
     df = spark.createDataFrame([(body,), (unpadded,)], "body string")
-    got = [r.p for r in df.select(decode_body_lenient("body", KEY).alias("p")).collect()]
+    got = [r.p for r in with_plaintext(df, "body", KEY, "p", lenient=True).collect()]
     assert got[0] == "hi"
     assert got[1] == ("hi" if len(unpadded) % 4 == 0 else "")
 
