@@ -53,14 +53,14 @@ def odds_batch(links: DataFrame, responses: DataFrame | None, key: bytes, keep_d
 
 def capture_outcomes(links: DataFrame, responses: DataFrame, key: bytes) -> DataFrame:
     """Every listed or captured match page with the stage at which it was
-    lost, or its odds row status."""
+    lost, or its odds row status. Payloads are decoded once and shared by
+    the pairing and extraction steps."""
+    decoded = materialize(R.decode_payloads(responses, key))
     listed = links.select(F.col("url")).distinct().withColumn("listed", F.lit(True))
     captured = responses.select(F.col("match_url").alias("url")).distinct().withColumn("captured", F.lit(True))
-    paired = R.pair_payloads(R.decode_payloads(responses, key)).select(
-        F.col("match_url").alias("url")).withColumn("paired", F.lit(True))
-    extracted = odds_batch(links, responses, key, keep_dropped=True)
-    status = extracted.select(F.col("match_url").alias("url") if "match_url" in extracted.columns
-                              else F.lit(None).alias("url"), "status")
+    paired = R.pair_payloads(decoded).select(F.col("match_url").alias("url")).withColumn("paired", F.lit(True))
+    extracted = odds_batch(links, None, key, keep_dropped=True, decoded=decoded)
+    status = extracted.select(F.col("match_url").alias("url"), "status")
     all_urls = listed.join(captured, "url", "full_outer").join(paired, "url", "left")
     ids = match_id("url")
     return all_urls.join(status, "url", "left").select(
