@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.functions.codec import derive_key
+from longshot.session import prepare
 from longshot.functions.urls import match_id
 from longshot.operators.odds import extract_odds
 from longshot.plans.merges import DATA_AS_OF, save_base_table, ts
@@ -31,7 +32,10 @@ CURRENT_SEASON = "2025-2026"
 
 
 def payload_key(spark: SparkSession) -> bytes:
-    """AES key of the payloads, derived once per job on the driver."""
+    """AES key of the payloads, derived once per job on the driver. The
+    session's redaction pattern is (re)applied so the key, a literal in the
+    plan, never shows in EXPLAIN output or plan logs."""
+    prepare(spark)
     password = spark.conf.get("spark.longshot.payload.password", None) or SITE_PASSWORD
     salt = spark.conf.get("spark.longshot.payload.salt", None) or SITE_SALT
     return derive_key(password, salt)
@@ -98,6 +102,7 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_links(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """Extract and store the match links table."""
+    prepare(spark)
     return TableStore(spark).write(L.extract_match_links(listing), "match_links")
 
 

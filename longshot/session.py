@@ -11,6 +11,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # (derived AES keys) in the form Spark prints them.
 KEY_REDACTION = "(?i)0x[0-9a-f]{64}"
 
+# Rows per Arrow batch handed to Python workers: listing pages run to tens
+# of kilobytes each, so batches stay in the tens of megabytes.
+ARROW_BATCH_ROWS = 1024
+
 
 def build_session(master: str | None = None, app_name: str = "longshot",
                   shuffle_partitions: int | None = None,
@@ -30,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "longshot",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.redaction.string.regex", KEY_REDACTION)
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
                .config("spark.ui.enabled", "false"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
@@ -44,6 +49,7 @@ def prepare(spark: SparkSession) -> None:
     """Session settings every job needs, applied to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.redaction.string.regex", KEY_REDACTION)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -189,3 +189,16 @@ def test_league_load_replay(spark):
     second = rows_of(J.run_odds_league_load(spark, folder))
     assert first == second
     assert len(first) == len({r[0] for r in first})
+
+
+def test_key_stays_out_of_plans(spark):
+    import io
+    import contextlib
+    key = J.payload_key(spark)
+    df = R.decode_payloads(spark.read.parquet(f"{tables_dir('sf0.01')}/responses.parquet"), key)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("extended")
+    text = out.getvalue()
+    assert key.hex().lower() not in text.lower() and "redacted" in text
+    assert J.SITE_PASSWORD not in text and J.SITE_SALT not in text
