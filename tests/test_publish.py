@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from longshot.plans import publish as P
+from longshot.plans import publish_sql as Q
 from longshot.sources import jdbc
 from tests.conftest import duck, same_rows, tables_dir
 
 
 def test_publish_rows_equal_tables(spark):
     folder = tables_dir("odd")
-    same_rows(P.run_publish_odds(spark, folder), duck(folder, "SELECT * FROM historical_odds"))
-    same_rows(P.run_publish_fixtures(spark, folder), duck(folder, "SELECT * FROM fixtures"))
+    same_rows(P.run_publish_odds(spark, folder), duck(folder, Q.PUBLISHED_ODDS_SQL))
+    same_rows(P.run_publish_fixtures(spark, folder), duck(folder, Q.PUBLISHED_FIXTURES_SQL))
 
 
 def test_no_connection_writes_nothing(spark):
