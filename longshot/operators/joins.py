@@ -23,11 +23,18 @@ def attach_rounds(odds: DataFrame, fixtures: DataFrame,
     yields two rows; odds rows without a fixture keep NULL fixture columns.
     The fixture ``round`` comes out as ``round_label``. Both sides shuffle on
     the pairing key (AQE may broadcast a small fixtures side at run time and
-    splits a skewed odds partition); NULL teams never match.
+    splits a skewed odds partition). Odds rows with a NULL key part can
+    never match, so they bypass the join instead of all hashing to one
+    shuffle partition.
     """
     renamed = [F.col(c).alias("round_label") if c == "round" else F.col(c) for c in fixture_columns]
     right = fixtures.select(*PAIRING_KEY, *renamed)
-    return odds.join(right, on=PAIRING_KEY, how="left")
+    keyed = F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & F.col("season").isNotNull()
+    matched = odds.where(keyed).join(right, on=PAIRING_KEY, how="left")
+    blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields
+              if f.name not in PAIRING_KEY]
+    unmatched = odds.where(~keyed).select("*", *blanks)
+    return matched.unionByName(unmatched)
 
 
 def with_round(df: DataFrame, label: str = "round_label", name: str = "round") -> DataFrame:
