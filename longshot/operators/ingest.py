@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Alias tables up to this many distinct aliases are broadcast to the rename.
-ALIAS_BROADCAST_ROWS = 1_000_000
+# Epoch seconds of the years 1 to 9999; others stand for no time.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def epoch_to_wall_clock(epoch: str | Column, zone: str = "UTC") -> Column:
     """Zone-less wall-clock time in ``zone`` of epoch seconds, independent of
-    the session time zone."""
+    the session time zone; NULL outside the years 1 to 9999."""
     e = F.col(epoch) if isinstance(epoch, str) else epoch
+    e = F.when(e.between(FIRST_SECOND, LAST_SECOND), e).cast("decimal(18,6)")
     utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=e)
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
@@ -40,17 +41,10 @@ def alias_map(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("alias").agg(F.min("team").alias("team"))
 
 
-def normalize_teams(df: DataFrame, aliases: DataFrame,
-                    broadcast_rows: int = ALIAS_BROADCAST_ROWS) -> DataFrame:
+def normalize_teams(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rename both team columns through the alias table (exact, case- and
-    space-sensitive); names without an alias pass through. The alias map is
-    broadcast when its checked size allows, else joined by shuffle."""
+    space-sensitive); names without an alias pass through."""
     amap = alias_map(aliases)
-    n = amap.count()
-    if n == 0:
-        return df
-    if n <= broadcast_rows:
-        amap = F.broadcast(amap)
     cols = df.columns
     home = amap.select(F.col("alias").alias("__h_alias"), F.col("team").alias("__h_team"))
     away = amap.select(F.col("alias").alias("__a_alias"), F.col("team").alias("__a_team"))

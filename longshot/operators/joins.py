@@ -37,10 +37,6 @@ def attach_rounds(odds: DataFrame, fixtures: DataFrame,
     return matched.unionByName(unmatched)
 
 
-def with_round(df: DataFrame, label: str = "round_label", name: str = "round") -> DataFrame:
-    return df.withColumn(name, round_number(label))
-
-
 def odds_without_fixture(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Odds rows that no fixture matches on the pairing key."""
     return (odds.join(fixtures.select(*PAIRING_KEY), on=PAIRING_KEY, how="left_anti")

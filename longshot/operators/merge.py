@@ -5,11 +5,8 @@ exact repeats counting once). Reducing is an aggregate, not a window, so
 Spark combines rows map-side before the shuffle and a key that holds a large
 share of the batch never lands whole in one task.
 
-The merge then rewrites the stored table. When the winners are few (their
-row count is checked against ``broadcast_rows``) they are broadcast and the
-stored table streams through a map-side join without being shuffled; the
-new keys are found by a semi join whose output is bounded by the winners.
-Larger batches fall back to a full outer sort-merge join on the key.
+The merge then rewrites the stored table with plain joins on the key, which
+adaptive execution turns into broadcasts where the measured bytes allow it.
 """
 
 from __future__ import annotations
@@ -21,9 +18,6 @@ from pyspark.sql import functions as F
 
 from longshot import schemas
 
-# Batches of at most this many winners are broadcast to the merge.
-BROADCAST_ROWS = 2_000_000
-
 _W = "__w_"
 
 
@@ -90,32 +84,17 @@ def _landed(spec: MergeSpec, winner_cols: set[str], stored_present: Column | Non
     return out
 
 
-def merge(stored: DataFrame, winners: DataFrame, spec: MergeSpec,
-          winner_rows: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def merge(stored: DataFrame, winners: DataFrame, spec: MergeSpec) -> DataFrame:
     """Stored rows updated by matching winners, plus winners new to the table.
-
-    ``winner_rows`` is the checked size of ``winners``; pass it to allow the
-    broadcast plan. Several stored rows may share a key (all are updated).
-    """
+    Several stored rows may share a key (all are updated)."""
     stored = stored.select(*spec.columns)
     winner_cols = set(winners.columns) - set(spec.keys)
     w = _prefixed(winners, spec)
-    if winner_rows is not None and winner_rows <= broadcast_rows:
-        updated = stored.join(F.broadcast(w), on=spec.keys, how="left")
-        updated = updated.select(*_landed(spec, winner_cols, None))
-        matched_keys = (stored.select(*spec.keys)
-                        .join(F.broadcast(winners.select(*spec.keys)), on=spec.keys, how="left_semi")
-                        .distinct())
-        fresh = w.join(F.broadcast(matched_keys), on=spec.keys, how="left_anti")
-        inserted = fresh.withColumn("__stored", F.lit(None).cast("boolean"))
-        for c in spec.columns:
-            if c not in spec.keys:
-                inserted = inserted.withColumn(c, F.lit(None))
-        inserted = inserted.select(*_landed(spec, winner_cols, F.col("__stored").isNotNull()))
-        return updated.unionByName(inserted)
-    s = stored.withColumn("__stored", F.lit(True))
-    joined = s.join(w, on=spec.keys, how="full_outer")
-    return joined.select(*_landed(spec, winner_cols, F.col("__stored").isNotNull()))
+    updated = stored.join(w, on=spec.keys, how="left").select(*_landed(spec, winner_cols, None))
+    fresh = w.join(stored.select(*spec.keys), on=spec.keys, how="left_anti")
+    empty = [F.lit(None).alias(c) for c in spec.columns if c not in spec.keys]
+    inserted = fresh.select("*", *empty).select(*_landed(spec, winner_cols, F.lit(False)))
+    return updated.unionByName(inserted)
 
 
 # --------------------------------------------------------------------------
@@ -155,18 +134,13 @@ def dedup_fixtures(batch: DataFrame, keys: list[str] | None = None) -> DataFrame
     return latest_per_key(batch, keys or schemas.FIXTURE_KEY, ["updated_at", "seq"])
 
 
-def odds_changes(stored: DataFrame, winners: DataFrame, winner_rows: int | None = None,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def odds_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """What each winner would do to the stored table: ``insert``,
     ``unchanged`` (all 16 value columns equal, NULL equal to NULL) or
     ``update``, and whether it would erase good values."""
     value_cols = schemas.ODDS_VALUE_COLUMNS
     old = stored.select(*[F.col(c).alias(f"__old_{c}") if c != "id" else F.col(c) for c in value_cols])
-    if winner_rows is not None and winner_rows <= broadcast_rows:
-        matched = old.join(F.broadcast(winners.select("id")), on="id", how="inner")
-        joined = winners.join(F.broadcast(matched), on="id", how="left")
-    else:
-        joined = winners.join(old, on="id", how="left")
+    joined = winners.join(old, on="id", how="left")
     exists = F.col("__old_bookie").isNotNull() | F.col("__old_season").isNotNull() | \
         F.col("__old_competition").isNotNull()
     same = F.lit(True)

@@ -1,27 +1,25 @@
 """Odds rows from paired odds and score payloads.
 
-The needed values are looked up in the order a reader of the payload meets
-them, and the first failing lookup decides the row's class:
-
-* an odds key absent (bookmaker missing, say): the match is dropped;
-* a score key (``homeResult``/``awayResult``) absent: ``no_score``, both
-  scores NULL, unless a price or time then also fails, which drops it;
-* a value of the wrong JSON type (an array or null where an object belongs,
-  a non-numeric epoch): ``placeholder``, with 1899-01-01 times and NULL
-  prices and scores;
-* otherwise ``ok``.
-
-The rule is defined by JSON lookups that tell a missing key from a value of
-the wrong type, one match at a time, so it runs as a small Python helper in
-``mapInPandas`` over the paired rows (one per match page, after decoding and
-pairing have run JVM-side). Times, ids and output typing are Spark
-expressions again.
+The first rule that applies decides what becomes of a match:
+
+1. an odds value or the score object is absent (its key is missing where it
+   belongs): dropped;
+2. a score is absent: ``no_score``, both scores NULL; but dropped if another
+   value has a wrong type;
+3. a value has a wrong type (no object where one belongs, no usable epoch):
+   ``placeholder``, with 1899-01-01 times and NULL prices and scores;
+4. otherwise ``ok``.
+
+Telling an absent key from a wrong type takes a walk through the document, so
+a small Python helper does it in ``mapInPandas`` over the paired rows (one per
+match page, after decoding and pairing have run JVM-side). Times, ids and
+output typing are Spark expressions again.
 """
 
 from __future__ import annotations
 
 import json
-import math
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,15 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.urls import match_id
-from longshot.operators.ingest import epoch_to_wall_clock
+from longshot.operators.ingest import FIRST_SECOND, LAST_SECOND, epoch_to_wall_clock
 
 # Market of 1X2 full-time prices, and the outcomes home, draw and away.
 MARKET = "E-1-2-0-0-0"
 OUTCOMES = ("0", "1", "2")
 PLACEHOLDER_TIME = "1899-01-01 00:00:00"
 SCORE_KEYS = ("homeResult", "awayResult")
-# Text values that stand for a missing price or score.
-BLANKS = ("", " ", "null")
 
 CLASSIFIED = ("match_url string, competition string, season string, home_team string, "
               "away_team string, status string, opening_epoch double, closing_epoch double, "
@@ -46,79 +42,59 @@ CLASSIFIED = ("match_url string, competition string, season string, home_team st
               "home_score string, away_score string")
 
 
-class _WrongType(Exception):
-    pass
+ABSENT, WRONG = object(), object()
+NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*").fullmatch
+INTEGER = re.compile(r"\s*[+-]?[0-9]+\s*").fullmatch
 
 
-def _at(container, key):
-    """``container[key]`` with JSON semantics: KeyError for a missing key of
-    an object, _WrongType when the container is not an object."""
-    if not isinstance(container, dict):
-        raise _WrongType(key)
-    return container[key]
+def _find(document, *path):
+    """The value at a path, ABSENT where an object lacks a key, or WRONG where
+    something else stands in an object's place."""
+    for key in path:
+        if not isinstance(document, dict):
+            return WRONG
+        if key not in document:
+            return ABSENT
+        document = document[key]
+    return document
 
 
-def _epoch(value) -> float:
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
-        raise _WrongType("epoch")
-    return float(value)
+def _is_number(value) -> bool:
+    return isinstance(value, (int, float)) and not isinstance(value, bool)
 
 
 def _price(value) -> float | None:
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
-        return None
-    return float(value)
+    if _is_number(value) or isinstance(value, str) and NUMBER(value):
+        return float(value)
+    return None
 
 
 def _score(value) -> str | None:
-    if value is None or isinstance(value, bool):
-        return None
-    if isinstance(value, str):
-        if value in BLANKS:
-            return None
-        try:
-            value = float(value.strip())
-        except ValueError:
-            return None
-    if not isinstance(value, (int, float)):
-        return None
-    if isinstance(value, float) and (math.isnan(value) or math.isinf(value) or value != math.floor(value)):
-        return None
-    return str(int(value))
+    if isinstance(value, int) and not isinstance(value, bool) or isinstance(value, str) and INTEGER(value):
+        return str(int(value))
+    return None
 
 
 def classify(odds_text: str, score_text: str, bookie_id: str) -> tuple:
     """(status, opening epoch, closing epoch, six prices, two scores)."""
-    nothing = (None,) * 10
-    try:
-        odds, score = json.loads(odds_text), json.loads(score_text)
-    except (TypeError, ValueError):
-        return ("dropped",) + nothing
-    try:
-        market = _at(_at(_at(_at(odds, "d"), "oddsdata"), "back"), MARKET)
-        closing = _at(_at(market, "odds"), bookie_id)
-        opening = _at(_at(market, "openingOdd"), bookie_id)
-        closing_t = _at(_at(_at(market, "changeTime"), bookie_id), "0")
-        opening_t = _at(_at(_at(market, "openingChangeTime"), bookie_id), "0")
-        status = "ok"
-        try:
-            scores = (_at(_at(score, "d"), SCORE_KEYS[0]), _at(_at(score, "d"), SCORE_KEYS[1]))
-        except KeyError as missing:
-            if missing.args[0] not in SCORE_KEYS:
-                raise
-            status, scores = "no_score", (None, None)
-    except KeyError:
-        return ("dropped",) + nothing
-    except _WrongType:
-        return ("placeholder",) + nothing
-    try:
-        times = (_epoch(opening_t), _epoch(closing_t))
-        prices = tuple(_price(_at(side, k)) for side in (opening, closing) for k in OUTCOMES)
-    except KeyError:
-        return ("dropped",) + nothing
-    except _WrongType:
-        return ("dropped" if status == "no_score" else "placeholder",) + nothing
-    return (status,) + times + prices + (_score(scores[0]), _score(scores[1]))
+    odds, score = json.loads(odds_text), json.loads(score_text)
+    market = ("d", "oddsdata", "back", MARKET)
+    epochs = [_find(odds, *market, part, bookie_id, "0") for part in ("openingChangeTime", "changeTime")]
+    prices = [_find(odds, *market, part, bookie_id, outcome) for part in ("openingOdd", "odds") for outcome in OUTCOMES]
+    scores = [_find(score, "d", key) for key in SCORE_KEYS]
+
+    unusable = [not _is_number(e) or not FIRST_SECOND <= e <= LAST_SECOND for e in epochs]
+    wrong = any(unusable) or any(v is WRONG for v in prices + scores)
+    if any(v is ABSENT for v in epochs + prices) or _find(score, "d") is ABSENT:
+        status = "dropped"
+    elif any(v is ABSENT for v in scores):
+        status = "dropped" if wrong else "no_score"
+    else:
+        status = "placeholder" if wrong else "ok"
+    if status in ("dropped", "placeholder"):
+        return (status,) + (None,) * 10
+    goals = [None, None] if status == "no_score" else map(_score, scores)
+    return (status, *map(float, epochs), *map(_price, prices), *goals)
 
 
 def _classifier(bookie_id: str):
@@ -146,7 +122,7 @@ def extract_odds(paired: DataFrame, bookie_id: str = "16", bookie_name: str = "N
     valued = F.col("status").isin("ok", "no_score")
 
     def at(epoch: str):
-        return F.when(valued, epoch_to_wall_clock(F.col(epoch).cast("decimal(18,6)"), zone)) \
+        return F.when(valued, epoch_to_wall_clock(epoch, zone)) \
             .otherwise(placeholder)
     out = classified.select(
         "match_url", match_id("match_url").alias("id"), F.lit(bookie_name).alias("bookie"),
@@ -155,7 +131,10 @@ def extract_odds(paired: DataFrame, bookie_id: str = "16", bookie_name: str = "N
         "home_win_opening", "draw_opening", "away_win_opening",
         "home_win_closing", "draw_closing", "away_win_closing",
         "home_score", "away_score", "status")
-    if keep_dropped:
-        return out
+    return out if keep_dropped else usable_odds(out)
+
+
+def usable_odds(rows: DataFrame) -> DataFrame:
+    """Without dropped matches and matches that have no id."""
     usable = (F.col("status") != "dropped") & F.col("id").isNotNull() & (F.col("id") != "")
-    return out.where(usable).drop("match_url")
+    return rows.where(usable).drop("match_url")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from longshot import schemas
 from longshot.operators import ingest
 from longshot.operators import merge as M
-from longshot.plans.merges import DATA_AS_OF, save_base_table, ts
+from longshot.plans.merges import DATA_AS_OF, current_table, job_store, save_base_table, ts
 from longshot.sources import fixture_payloads as P
 from longshot.sources.tables import TableStore, materialize, read_table
 
@@ -38,10 +38,7 @@ def latest_fixtures(batch: DataFrame) -> DataFrame:
 def daily_load(stored: DataFrame, payloads: DataFrame, aliases: DataFrame,
                now: str = DATA_AS_OF, zone: str = "UTC") -> DataFrame:
     winners = materialize(latest_fixtures(fixture_batch(payloads, aliases, now, zone)))
-    n = winners.count()
-    if n == 0:
-        return stored.select(*schemas.FIXTURE_COLUMNS)
-    return M.merge(stored, winners, M.fixtures_spec(), winner_rows=n)
+    return M.merge(stored, winners, M.fixtures_spec())
 
 
 # --------------------------------------------------------------------------
@@ -65,18 +62,20 @@ def run_normalize_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.normalize_teams(rows, read_table(spark, tables_dir, "team_aliases"))
 
 
-def quarantine_payloads(spark: SparkSession, payloads: DataFrame) -> DataFrame:
+def quarantine_payloads(store: TableStore, payloads: DataFrame) -> DataFrame:
     """Write failed payloads, bodies included, to the quarantine table."""
-    return TableStore(spark).write(P.rejects(payloads), "quarantine_fixture_payloads")
+    return store.write(P.rejects(payloads), "quarantine_fixture_payloads")
 
 
-def run_fixture_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_payloads(spark, _payloads(spark, tables_dir)).drop("body")
+def run_fixture_payload_rejects(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quarantine_payloads(job_store(spark, store, "payload_rejects"), _payloads(spark, tables_dir)).drop("body")
 
 
-def run_fixtures_daily_load(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF) -> DataFrame:
+def run_fixtures_daily_load(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF,
+                            store: TableStore | None = None) -> DataFrame:
+    store = job_store(spark, store, "fixtures_load")
     payloads = _payloads(spark, tables_dir)
-    quarantine_payloads(spark, payloads)
-    merged = daily_load(read_table(spark, tables_dir, "fixtures"), payloads,
+    quarantine_payloads(store, payloads)
+    merged = daily_load(current_table(store, tables_dir, "fixtures"), payloads,
                         read_table(spark, tables_dir, "team_aliases"), now)
-    return save_base_table(TableStore(spark), merged, "fixtures")
+    return save_base_table(store, merged, "fixtures")

@@ -1,19 +1,25 @@
 """Upsert jobs: landed odds and fixture batches merged into the base tables.
 
 Each job reads the stored table and the landed batch from a tables folder,
-reduces the batch to one winner per key, checkpoints the winners and counts
-them (the count decides whether the merge may broadcast them), and writes
+reduces the batch to one winner per key, checkpoints the winners and writes
 the merged table as a new version in the table store. An empty batch writes
 nothing and returns the stored table unchanged.
+
+Jobs take the store to build on: with one, they read the version that the
+last load wrote; without one, they start from the landed table and write to a
+store of their own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot import schemas
 from longshot.operators import merge as M
+from longshot.session import warehouse_dir
 from longshot.sources.tables import (TableStore, conform, describe_columns, ensure_table,
                                      landed_path, materialize, read_table)
 
@@ -24,39 +30,44 @@ DATA_AS_OF = "2026-01-18 00:00:00"
 PARTITIONS = {"historical_odds": ["competition"], "fixtures": ["league"]}
 
 
+def job_store(spark: SparkSession, store: TableStore | None, job: str) -> TableStore:
+    """The given store, or a new and empty one for a single run of ``job``."""
+    return store or TableStore(spark, f"{warehouse_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def current_table(store: TableStore, tables_dir: str, name: str) -> DataFrame:
+    """A base table as the last load left it, or as it landed."""
+    if store.exists(name):
+        return store.read(name, schemas.BASE_TABLES[name])
+    return read_table(store.spark, tables_dir, name)
+
+
 def ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def upsert_odds(stored: DataFrame, batch: DataFrame, now: str = DATA_AS_OF,
-                broadcast_rows: int = M.BROADCAST_ROWS) -> DataFrame | None:
+def upsert_odds(stored: DataFrame, batch: DataFrame, now: str = DATA_AS_OF) -> DataFrame | None:
     """Merged odds table, or None for an empty batch."""
     winners = materialize(M.dedup_odds(batch))
-    n = winners.count()
-    if n == 0:
+    if winners.isEmpty():
         return None
-    return M.merge(stored, winners, M.odds_spec(ts(now)), winner_rows=n,
-                   broadcast_rows=broadcast_rows)
+    return M.merge(stored, winners, M.odds_spec(ts(now)))
 
 
-def upsert_fixtures(stored: DataFrame, batch: DataFrame,
-                    broadcast_rows: int = M.BROADCAST_ROWS) -> DataFrame | None:
+def upsert_fixtures(stored: DataFrame, batch: DataFrame) -> DataFrame | None:
     """Merged fixtures table, or None for an empty batch."""
     winners = materialize(M.dedup_fixtures(batch).select(*schemas.FIXTURE_COLUMNS))
-    n = winners.count()
-    if n == 0:
+    if winners.isEmpty():
         return None
-    return M.merge(stored, winners, M.fixtures_spec(), winner_rows=n, broadcast_rows=broadcast_rows)
+    return M.merge(stored, winners, M.fixtures_spec())
 
 
-def upsert_fixtures_seasonless(stored: DataFrame, batch: DataFrame,
-                               broadcast_rows: int = M.BROADCAST_ROWS) -> DataFrame | None:
+def upsert_fixtures_seasonless(stored: DataFrame, batch: DataFrame) -> DataFrame | None:
     spec = M.seasonless_fixtures_spec()
     winners = materialize(M.dedup_fixtures(batch, spec.keys).select(*schemas.FIXTURE_COLUMNS))
-    n = winners.count()
-    if n == 0:
+    if winners.isEmpty():
         return None
-    return M.merge(stored, winners, spec, winner_rows=n, broadcast_rows=broadcast_rows)
+    return M.merge(stored, winners, spec)
 
 
 def save_base_table(store: TableStore, df: DataFrame, name: str) -> DataFrame:
@@ -68,20 +79,23 @@ def save_base_table(store: TableStore, df: DataFrame, name: str) -> DataFrame:
 # Jobs
 
 
-def run_upsert_odds(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF) -> DataFrame:
-    stored = read_table(spark, tables_dir, "historical_odds")
+def run_upsert_odds(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF,
+                    store: TableStore | None = None) -> DataFrame:
+    store = job_store(spark, store, "upsert_odds")
+    stored = current_table(store, tables_dir, "historical_odds")
     merged = upsert_odds(stored, read_table(spark, tables_dir, "odds_updates"), now)
     if merged is None:
         return stored
-    return save_base_table(TableStore(spark), merged, "historical_odds")
+    return save_base_table(store, merged, "historical_odds")
 
 
-def run_upsert_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = read_table(spark, tables_dir, "fixtures")
+def run_upsert_fixtures(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = job_store(spark, store, "upsert_fixtures")
+    stored = current_table(store, tables_dir, "fixtures")
     merged = upsert_fixtures(stored, read_table(spark, tables_dir, "fixture_batch"))
     if merged is None:
         return stored
-    return save_base_table(TableStore(spark), merged, "fixtures")
+    return save_base_table(store, merged, "fixtures")
 
 
 def run_upsert_fixtures_seasonless(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +121,7 @@ def run_odds_batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_odds_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "historical_odds")
     winners = materialize(M.dedup_odds(read_table(spark, tables_dir, "odds_updates")))
-    return M.odds_changes(stored, winners, winner_rows=winners.count())
+    return M.odds_changes(stored, winners)
 
 
 def ensure_base_tables(spark: SparkSession, tables_dir: str | None = None,

@@ -16,7 +16,7 @@ from longshot.functions.codec import derive_key
 from longshot.session import prepare
 from longshot.functions.urls import match_id
 from longshot.operators.odds import extract_odds
-from longshot.plans.merges import DATA_AS_OF, save_base_table, ts
+from longshot.plans.merges import DATA_AS_OF, current_table, job_store, save_base_table, ts
 from longshot.operators import merge as M
 from longshot.sources import listing as L
 from longshot.sources import responses as R
@@ -24,7 +24,8 @@ from longshot.sources.tables import TableStore, materialize, read_table
 
 # Settings of the odds site's payload encryption and of the bookmaker read.
 # Callers on other deployments pass their own through the Spark settings
-# ``spark.longshot.payload.password`` and ``spark.longshot.payload.salt``.
+# ``spark.longshot.payload.password`` and ``spark.longshot.payload.secret-salt``
+# (Spark hides settings of such names in its logs).
 SITE_PASSWORD = "amber-quokka-7731"
 SITE_SALT = "fen-lantern-0x5e"
 BOOKIE_ID, BOOKIE_NAME = "16", "Northbet"
@@ -32,12 +33,10 @@ CURRENT_SEASON = "2025-2026"
 
 
 def payload_key(spark: SparkSession) -> bytes:
-    """AES key of the payloads, derived once per job on the driver. The
-    session's redaction pattern is (re)applied so the key, a literal in the
-    plan, never shows in EXPLAIN output or plan logs."""
+    """AES key of the payloads, derived once per job on the driver."""
     prepare(spark)
     password = spark.conf.get("spark.longshot.payload.password", None) or SITE_PASSWORD
-    salt = spark.conf.get("spark.longshot.payload.salt", None) or SITE_SALT
+    salt = spark.conf.get("spark.longshot.payload.secret-salt", None) or SITE_SALT
     return derive_key(password, salt)
 
 
@@ -82,10 +81,7 @@ def load_odds(stored: DataFrame, batch: DataFrame, now: str = DATA_AS_OF) -> Dat
     rows = materialize(batch.drop("status").withColumn("updated_at", ts(now))
                        .withColumn("seq", F.lit(0).cast("bigint")))
     winners = materialize(M.dedup_odds(rows))
-    n = winners.count()
-    if n == 0:
-        return stored
-    return M.merge(stored, winners, M.odds_spec(ts(now)), winner_rows=n)
+    return M.merge(stored, winners, M.odds_spec(ts(now)))
 
 
 # --------------------------------------------------------------------------
@@ -100,14 +96,14 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_html")
 
 
-def write_links(spark: SparkSession, listing: DataFrame) -> DataFrame:
+def write_links(store: TableStore, listing: DataFrame) -> DataFrame:
     """Extract and store the match links table."""
-    prepare(spark)
-    return TableStore(spark).write(L.extract_match_links(listing), "match_links")
+    prepare(store.spark)
+    return store.write(L.extract_match_links(listing), "match_links")
 
 
-def run_extract_match_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_links(spark, _listing(spark, tables_dir))
+def run_extract_match_links(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return write_links(job_store(spark, store, "match_links"), _listing(spark, tables_dir))
 
 
 def run_listing_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,15 +155,17 @@ def run_capture_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_odds_league_load(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF,
-                         season: str | None = None) -> DataFrame:
-    listing = _listing(spark, tables_dir)
-    if season is not None:
-        listing = listing.where(F.col("season") == F.lit(season))
-    links = write_links(spark, listing)
+                         season: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Merge the odds of all listed matches, or of one season's; every
+    season's links are stored either way."""
+    store = job_store(spark, store, "odds_load")
+    links = write_links(store, _listing(spark, tables_dir))
     batch = odds_batch(links, _responses(spark, tables_dir), payload_key(spark))
-    merged = load_odds(read_table(spark, tables_dir, "historical_odds"), batch, now)
-    return save_base_table(TableStore(spark), merged, "historical_odds")
+    if season is not None:
+        batch = batch.where(F.col("season") == season)
+    merged = load_odds(current_table(store, tables_dir, "historical_odds"), batch, now)
+    return save_base_table(store, merged, "historical_odds")
 
 
-def run_odds_current_season_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_odds_league_load(spark, tables_dir, season=CURRENT_SEASON)
+def run_odds_current_season_load(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return run_odds_league_load(spark, tables_dir, season=CURRENT_SEASON, store=store)

@@ -12,20 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot import schemas
 from longshot.plans import analytics, fixtures, odds
+from longshot.plans.merges import current_table, job_store
 from longshot.sources import jdbc
 from longshot.sources.tables import TableStore, read_table
 
 
-def run_publish_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = jdbc.odds_to_publish(read_table(spark, tables_dir, "historical_odds"))
-    jdbc.publish_keyed(rows, "historical_odds", schemas.ODDS_KEY, jdbc.configured(spark))
-    return rows
+def run_publish_odds(spark: SparkSession, tables_dir: str, competition: str | None = None,
+                     store: TableStore | None = None) -> DataFrame:
+    """Publish the stored odds, or one competition's; returns the target."""
+    stored = current_table(job_store(spark, store, "publish"), tables_dir, "historical_odds")
+    rows = jdbc.odds_to_publish(analytics.competition_odds(stored, competition))
+    conn = jdbc.configured(spark)
+    jdbc.publish_keyed(rows, "historical_odds", schemas.ODDS_KEY, conn)
+    return jdbc.published(spark, "historical_odds", rows, conn)
 
 
-def run_publish_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = jdbc.fixtures_to_publish(read_table(spark, tables_dir, "fixtures"))
-    jdbc.publish_keyed(rows, "fixtures", schemas.FIXTURE_KEY, jdbc.configured(spark))
-    return rows
+def run_publish_fixtures(spark: SparkSession, tables_dir: str, keys: list[str] | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Publish the stored fixtures by their key, or by ``keys`` (without the
+    season, the latest one wins); returns the target."""
+    stored = current_table(job_store(spark, store, "publish"), tables_dir, "fixtures")
+    rows = jdbc.fixtures_to_publish(stored, keys)
+    conn = jdbc.configured(spark)
+    jdbc.publish_keyed(rows, "fixtures", keys or schemas.FIXTURE_KEY, conn)
+    return jdbc.published(spark, "fixtures", rows, conn)
 
 
 def publish_facts(spark: SparkSession, facts: dict[str, DataFrame]) -> DataFrame:
@@ -42,17 +52,17 @@ def publish_facts(spark: SparkSession, facts: dict[str, DataFrame]) -> DataFrame
 def run_publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds_rows = read_table(spark, tables_dir, "historical_odds")
     fixture_rows = read_table(spark, tables_dir, "fixtures")
-    built = analytics.refresh_analytics(TableStore(spark), odds_rows, fixture_rows)
+    built = analytics.refresh_analytics(job_store(spark, None, "publish_facts"), odds_rows, fixture_rows)
     return publish_facts(spark, built)
 
 
-def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_daily_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Fixtures load, odds load for every league, analytics refresh, then
     publishing of odds, fixtures and facts; returns the row count of every
     table written."""
-    store = TableStore(spark)
-    fixture_rows = fixtures.run_fixtures_daily_load(spark, tables_dir)
-    odds_rows = odds.run_odds_league_load(spark, tables_dir)
+    store = job_store(spark, store, "daily_refresh")
+    fixture_rows = fixtures.run_fixtures_daily_load(spark, tables_dir, store=store)
+    odds_rows = odds.run_odds_league_load(spark, tables_dir, store=store)
     built = analytics.refresh_analytics(store, odds_rows, fixture_rows)
     conn = jdbc.configured(spark)
     jdbc.publish_keyed(jdbc.odds_to_publish(odds_rows), "historical_odds", schemas.ODDS_KEY, conn)

@@ -10,33 +10,28 @@ JSON null or of another type comes out NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.functions.documents import is_complete_json
 from longshot.schemas import FIXTURE_ELEMENT
 
 PAYLOAD_KEYS = ["league", "year", "fetched_at"]
 
 
-def _doc() -> Column:
-    return F.try_parse_json(F.col("body"))
-
-
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``doc`` (VARIANT, NULL when unparsable) and
-    ``reason`` (NULL for a loadable payload)."""
+    """Payload rows with ``doc`` (VARIANT, NULL unless the body is one complete
+    JSON value) and ``reason`` (NULL for a loadable payload)."""
     doc = F.col("doc")
     response = F.try_variant_get(doc, "$.response", "array<variant>")
     err_obj = F.try_variant_get(doc, "$.errors", "map<string,variant>")
     err_arr = F.try_variant_get(doc, "$.errors", "array<variant>")
-    # The VARIANT parser stops after the first value; an object must also be
-    # where the body ends.
-    trailing = response.isNotNull() & ~F.rtrim(F.col("body")).endswith("}")
-    reason = (F.when(doc.isNull() | trailing, F.lit("invalid_json"))
+    reason = (F.when(doc.isNull(), F.lit("invalid_json"))
               .when((F.coalesce(F.size(err_obj), F.lit(0)) > 0)
                     | (F.coalesce(F.size(err_arr), F.lit(0)) > 0), F.lit("provider_error"))
               .when(response.isNull(), F.lit("no_response")))
-    return payloads.withColumn("doc", _doc()).withColumn("reason", reason)
+    whole = F.when(is_complete_json("body"), F.try_parse_json("body"))
+    return payloads.withColumn("doc", whole).withColumn("reason", reason)
 
 
 def rejects(payloads: DataFrame) -> DataFrame:

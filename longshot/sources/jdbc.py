@@ -11,6 +11,7 @@ connection is configured or there are no rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,15 @@ def merge_statement(target: str, stage: str, columns: list[str], keys: list[str]
             f"ON CONFLICT ({', '.join(quote(k) for k in keys)}) DO UPDATE SET {updates}")
 
 
+def create_statement(target: str, df: DataFrame, keys: list[str]) -> str:
+    """Creates the keyed target unless it exists (PostgreSQL types)."""
+    types = {"string": "text", "timestamp_ntz": "timestamp", "timestamp": "timestamptz", "float": "real",
+             "double": "double precision", "int": "integer", "bigint": "bigint"}
+    columns = ", ".join(f"{quote(c)} {types[t]}" for c, t in df.dtypes)
+    return (f"CREATE TABLE IF NOT EXISTS {quote(target)} ({columns}, "
+            f"PRIMARY KEY ({', '.join(quote(k) for k in keys)}))")
+
+
 def _run_in_transaction(spark: SparkSession, conn: Connection, statements: list[str]) -> None:
     props = spark._jvm.java.util.Properties()
     for k, v in conn.properties().items():
@@ -77,20 +87,33 @@ def _run_in_transaction(spark: SparkSession, conn: Connection, statements: list[
         jdbc.close()
 
 
-def publish_keyed(df: DataFrame, target: str, keys: list[str], conn: Connection | None) -> bool:
+def publish_keyed(df: DataFrame, target: str, keys: list[str], conn: Connection | None,
+                  run: Callable[[list[str]], None] | None = None, write: Callable[[], None] | None = None) -> bool:
     """Stage ``df`` and merge it into ``target`` by ``keys``; False when
-    skipped (no connection or no rows)."""
+    skipped (no connection or no rows). ``write`` fills the stage and ``run``
+    runs statements in one transaction; both go over JDBC by default."""
     if conn is None or df.isEmpty():
         return False
     stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
-    df.write.jdbc(conn.url, stage, mode="overwrite", properties=conn.properties())
-    _run_in_transaction(df.sparkSession, conn, [
-        merge_statement(target, stage, df.columns, keys),
-        f"DROP TABLE {quote(stage)}",
-    ])
+    run = run or (lambda statements: _run_in_transaction(df.sparkSession, conn, statements))
+    write = write or (lambda: df.write.jdbc(conn.url, stage, mode="error", properties=conn.properties()))
+    drop = f"DROP TABLE IF EXISTS {quote(stage)}"
+    try:
+        write()
+        run([create_statement(target, df, keys), merge_statement(target, stage, df.columns, keys), drop])
+    except Exception:
+        run([drop])  # the merge was rolled back, the stage was not
+        raise
     return True
 
 
+def published(spark: SparkSession, target: str, source: DataFrame, conn: Connection | None) -> DataFrame:
+    """The target's rows; without a connection, those it would be given."""
+    if conn is None:
+        return source
+    return spark.read.jdbc(conn.url, quote(target), properties=conn.properties()).select(*source.columns)
+
+
 def replace_table(df: DataFrame, target: str, conn: Connection | None) -> bool:
     """Drop and recreate ``target`` with the rows of ``df``; an empty frame
     is skipped so the old copy stays."""

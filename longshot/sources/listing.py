@@ -3,18 +3,20 @@
 Match links need an HTML parser (a match row is an element with nested
 anchors), so they are extracted with the standard library's ``html.parser``
 inside ``mapInPandas``: each task parses its own pages and emits rows, and
-only the five columns the parser needs cross into Python. Page counts,
-expected pages and missing pages are plain column expressions and joins.
+only the five columns the parser needs cross into Python. Page counts need it
+too; expected and missing pages are plain column expressions and joins.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from longshot import schemas
 from longshot.operators.merge import latest_per_key
@@ -109,24 +111,36 @@ def latest_links(links: DataFrame) -> DataFrame:
     return best.drop("__page_rank")
 
 
-def _page_count(html: str | Column) -> Column:
-    """Largest integer ``data-number`` of ``a.pagination-link`` anchors, 1
-    when there is none."""
-    h = F.col(html) if isinstance(html, str) else html
-    tags = F.regexp_extract_all(h, F.lit(r"<a\b[^>]*>"), F.lit(0))
-    classes = r'\bclass\s*=\s*"([^"]*)"'
-    numbers = r'\bdata-number\s*=\s*"([^"]*)"'
-    paging = F.filter(tags, lambda t: F.array_contains(
-        F.split(F.trim(F.regexp_extract(t, classes, 1)), r"\s+"), "pagination-link"))
-    values = F.transform(paging, lambda t: F.regexp_extract(t, numbers, 1).try_cast("int"))
-    return F.coalesce(F.array_max(values), F.lit(1))
+class PagingParser(HTMLParser):
+    """Collects the page numbers of ``a.pagination-link`` elements."""
+
+    def __init__(self):
+        super().__init__()
+        self.pages: list[int] = []
+
+    def handle_starttag(self, tag, attrs):
+        attrs = dict(attrs)
+        number = (attrs.get("data-number") or "").strip()
+        if tag == "a" and "pagination-link" in (attrs.get("class") or "").split() and re.fullmatch("[+-]?[0-9]+", number):
+            self.pages.append(int(number))
+
+
+@F.pandas_udf(T.IntegerType())
+def _page_count(pages: pd.Series) -> pd.Series:
+    """Largest page number that a page links to, 1 when there is none."""
+    def count(html: str | None) -> int:
+        parser = PagingParser()
+        parser.feed(html or "")
+        parser.close()
+        return max((n for n in parser.pages if n < 2**31), default=1)
+
+    return pages.map(count)
 
 
 def page_counts(listing: DataFrame) -> DataFrame:
-    """Pages announced by each stored page, one row per (url, fetched_at);
-    repeated fetch rows collapse after the count is taken map-side."""
-    return (listing.select("competition", "season", "url", "fetched_at", _page_count("html").alias("pages"))
-            .dropDuplicates(["url", "fetched_at"]))
+    """Pages announced by each stored page, one row per (url, fetched_at)."""
+    return (listing.dropDuplicates(["url", "fetched_at"])
+            .select("competition", "season", "url", "fetched_at", _page_count("html").alias("pages")))
 
 
 def listing_base(url: str | Column) -> Column:

@@ -47,15 +47,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(landed_path(spark, tables_dir, name))
 
 
-def combine(*batches: DataFrame) -> DataFrame:
-    """Bag union of landed batches with the same columns (by name); a
-    folder of batch files read in one scan gives the same rows."""
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared
     checkpoint folder, so reuse and task retries do not recompute it."""
@@ -124,6 +115,9 @@ class TableStore:
         versions = self._versions(name)
         n = (versions[-1][0] + 1) if versions else 1
         path = self._version_path(name, n)
+        if partition_by:
+            # One file per partition value where it is small, several where not.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

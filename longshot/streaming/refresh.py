@@ -1,60 +1,43 @@
 """Incremental, restartable refreshes on Structured Streaming.
 
 Landed files are read as a file stream with a checkpoint and processed with
-``trigger(availableNow=True)``: everything landed is processed, then the
-query stops; a later start resumes after the last committed micro-batch.
+``trigger(availableNow=True)``: everything landed is processed, then the query
+stops; a later start resumes after the last committed micro-batch.
 
-Each micro-batch runs in ``foreachBatch`` against a :class:`TableStore`:
-
-1. reduce the micro-batch to winners per key;
-2. combine them with the winners state table (winners of all earlier
-   micro-batches), so a row landed later with an older ordering value never
-   undoes a newer one and arrival order does not matter;
-3. merge the combined winners into the target table (a new version);
-4. only then write the new winners state.
-
-A micro-batch replayed after a failure finds either the old state (and
-redoes the same merge) or the new one (and merges the same winners again),
-so no batch is applied twice with a different effect.
+Spark keeps the latest row of every key as the stream's state, whatever the
+arrival order, and hands each micro-batch the keys that changed. Those are
+merged into the target table in ``foreachBatch``. A micro-batch that is
+replayed after a failure merges the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot import schemas
 from longshot.operators import merge as M
+from longshot.operators.odds import extract_odds, usable_odds
 from longshot.plans.analytics import refresh_analytics
-from longshot.plans.fixtures import fixture_batch, latest_fixtures, quarantine_payloads
-from longshot.plans.merges import DATA_AS_OF, PARTITIONS, save_base_table, ts
-from longshot.plans.odds import odds_batch, payload_key
+from longshot.plans.fixtures import fixture_batch
+from longshot.plans.merges import DATA_AS_OF, job_store, save_base_table, ts
+from longshot.plans.odds import payload_key
+from longshot.sources import fixture_payloads as P
 from longshot.sources import listing as L
 from longshot.sources import responses as R
-from longshot.sources.tables import TableStore, materialize, read_table
-from longshot.session import warehouse_dir
+from longshot.sources.tables import TableStore, landed_path, materialize, read_table
 
 
-def landed_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None):
-    """Streaming read of the Parquet files landed for table ``name`` under
-    ``folder`` (searched recursively; ``file_glob`` narrows the file names)."""
-    reader = (spark.readStream.schema(schemas.LANDED_TABLES[name])
-              .option("recursiveFileLookup", "true"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
-
-
-def _landed_file(spark: SparkSession, tables_dir: str, name: str):
-    """A tables folder holds each table as ``<name>.parquet``."""
-    return landed_stream(spark, tables_dir, name, f"{name}.parquet")
+def landed_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files of table ``name`` as a stream: ``path`` is one file,
+    or a folder that is searched at every depth."""
+    return (spark.readStream.schema(schemas.LANDED_TABLES[name])
+            .option("recursiveFileLookup", "true").parquet(path))
 
 
 def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
     """Process everything landed so far in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handle)
+    query = (stream.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -63,9 +46,10 @@ def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
 class Refresh:
     """A target table kept current from a stream of landed rows."""
 
-    def __init__(self, store: TableStore, seed_dir: str | None = None):
+    def __init__(self, store: TableStore, seed_dir: str | None = None, now: str = DATA_AS_OF):
         self.store = store
         self.seed_dir = seed_dir
+        self.now = now
 
     def current(self, name: str) -> DataFrame:
         if self.store.exists(name):
@@ -74,161 +58,140 @@ class Refresh:
             return self.store.spark.createDataFrame([], schemas.BASE_TABLES[name])
         return read_table(self.store.spark, self.seed_dir, name)
 
-    def state(self, name: str, like: DataFrame) -> DataFrame:
-        if self.store.exists(name):
-            return self.store.read(name, like.schema)
-        return like.limit(0)
-
-    def advance(self, state_name: str, candidates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-        """Winners of all micro-batches so far (not yet saved)."""
-        candidates = M.latest_per_key(candidates, keys, order)
-        combined = self.state(state_name, candidates).unionByName(candidates)
-        return materialize(M.latest_per_key(combined, keys, order))
-
-
-# --------------------------------------------------------------------------
-# Landed odds batches
-
 
 class OddsRefresh(Refresh):
-    STATE = "state_landed_odds"
+    """Landed odds batches merged into historical_odds."""
 
     def __init__(self, store: TableStore, seed_dir: str | None = None, now: str = DATA_AS_OF,
                  rebuild_analytics: bool = True):
-        super().__init__(store, seed_dir)
-        self.now = now
+        super().__init__(store, seed_dir, now)
         self.rebuild_analytics = rebuild_analytics
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(M.valid_ids(batch))
-        winners = self.advance(self.STATE, rows, ["id"], ["updated_at", "seq"])
-        n = winners.count()
-        if n == 0:
+    def run(self, landed: DataFrame, checkpoint: str) -> None:
+        run_available(M.dedup_odds(landed), self, checkpoint)
+
+    def __call__(self, winners: DataFrame, epoch: int) -> None:
+        winners = materialize(winners)
+        if winners.isEmpty():
             return
-        merged = M.merge(self.current("historical_odds"), winners, M.odds_spec(ts(self.now)), winner_rows=n)
+        merged = M.merge(self.current("historical_odds"), winners, M.odds_spec(ts(self.now)))
         odds = save_base_table(self.store, merged, "historical_odds")
-        self.store.write(winners, self.STATE)
         if self.rebuild_analytics:
             refresh_analytics(self.store, odds, self.current("fixtures"))
 
 
 class FixturesRefresh(Refresh):
-    STATE = "state_landed_fixtures"
+    """Landed fixture batches merged into fixtures."""
+
+    STARTED_WITH = "stream_started_with_fixtures"
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        winners = self.advance(self.STATE, batch, schemas.FIXTURE_KEY, ["updated_at", "seq"])
-        n = winners.count()
-        if n == 0:
+    def run(self, landed: DataFrame, checkpoint: str) -> None:
+        run_available(M.dedup_fixtures(landed), self, checkpoint)
+
+    def __call__(self, winners: DataFrame, epoch: int) -> None:
+        winners = materialize(winners.select(*schemas.FIXTURE_COLUMNS))
+        if winners.isEmpty():
             return
-        merged = M.merge(self.current("fixtures"), winners.drop("seq"), M.fixtures_spec(), winner_rows=n)
+        keys = schemas.FIXTURE_KEY
+        stored = self.current("fixtures")
+        # A key that the stream itself inserted is inserted anew from its new
+        # winner, as one merge of all landed rows would do.
+        if not self.store.exists(self.STARTED_WITH):
+            self.store.write(stored.select(*keys).distinct(), self.STARTED_WITH)
+        new = winners.join(self.store.read(self.STARTED_WITH), keys, "left_anti").select(*keys)
+        merged = M.merge(stored.join(new, keys, "left_anti"), winners, M.fixtures_spec())
         save_base_table(self.store, merged, "fixtures")
-        self.store.write(winners, self.STATE)
-
 
-class PayloadsRefresh(Refresh):
-    """Fixture payloads merged into fixtures as they land."""
 
-    STATE = "state_fixture_payloads"
+class PayloadsRefresh(FixturesRefresh):
+    """Fixture payloads merged into fixtures; failed ones go to quarantine."""
 
-    def __init__(self, store: TableStore, aliases: DataFrame, seed_dir: str | None = None,
-                 now: str = DATA_AS_OF):
-        super().__init__(store, seed_dir)
+    def __init__(self, store: TableStore, aliases: DataFrame, seed_dir: str | None = None, now: str = DATA_AS_OF):
+        super().__init__(store, seed_dir, now)
         self.aliases = aliases
-        self.now = now
+        self.quarantine = f"{store.root}/quarantine_landed_payloads"
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        quarantine_payloads(self.store.spark, batch)
-        rows = fixture_batch(batch, self.aliases, self.now)
-        order = ["fetched_at", "home_goals"]
-        winners = self.advance(self.STATE, rows, schemas.FIXTURE_KEY, order)
-        n = winners.count()
-        if n == 0:
-            return
-        merged = M.merge(self.current("fixtures"), winners.select(*schemas.FIXTURE_COLUMNS),
-                         M.fixtures_spec(), winner_rows=n)
-        save_base_table(self.store, merged, "fixtures")
-        self.store.write(winners, self.STATE)
+    def run(self, landed: DataFrame, checkpoint: str) -> None:
+        rejects = (P.rejects(landed).writeStream.format("parquet").option("path", self.quarantine)
+                   .option("checkpointLocation", checkpoint + "-quarantine").trigger(availableNow=True).start())
+        rejects.awaitTermination()
+        rows = fixture_batch(landed, self.aliases, self.now)
+        run_available(M.latest_per_key(rows, schemas.FIXTURE_KEY, ["fetched_at", "home_goals"]), self, checkpoint)
+
+    def rejected(self) -> DataFrame:
+        """All payloads set aside so far, with the reason."""
+        return self.store.spark.read.parquet(self.quarantine)
 
 
 class CapturesRefresh(Refresh):
     """Captured responses turned into the latest odds row per match page.
 
-    State holds, per match page and payload kind, the latest decodable
-    payload (greatest ``seq``), whatever the arrival order. Each micro-batch
-    re-extracts the pages it touched and upserts them into historical_odds.
+    The stream's state holds each page's latest payloads. The rows extracted
+    from them are kept per page and upserted into historical_odds.
     """
 
-    STATE = "state_captured_payloads"
+    ROWS = "captured_match_odds"
 
     def __init__(self, store: TableStore, links: DataFrame, key: bytes, seed_dir: str | None = None,
                  now: str = DATA_AS_OF):
-        super().__init__(store, seed_dir)
+        super().__init__(store, seed_dir, now)
         self.links = links
         self.key = key
-        self.now = now
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        # Materialized before filtering, so the filter is not pushed into the
-        # decoding projections.
-        decoded = materialize(R.decode_payloads(batch, self.key)).where(F.col("plaintext").isNotNull())
-        url = F.col("response_url")
-        kinds = decoded.withColumn("kind", F.when(url.contains(R.ODDS_MARK), F.lit("odds"))
-                                   .when(url.contains(R.SCORE_MARK), F.lit("score"))).where(F.col("kind").isNotNull())
-        latest = self.advance(self.STATE, kinds.select("match_url", "kind", "seq", "response_url", "plaintext"),
-                              ["match_url", "kind"], ["seq"])
-        touched = batch.select("match_url").distinct()
-        rows = odds_batch(self.links, None, self.key,
-                          decoded=latest.join(touched, "match_url", "left_semi"))
-        self.store.write(latest, self.STATE)
-        stamped = materialize(rows.drop("status").withColumn("updated_at", ts(self.now))
-                              .withColumn("seq", F.lit(epoch).cast("bigint")))
-        winners = materialize(M.dedup_odds(stamped))
-        n = winners.count()
-        if n:
-            merged = M.merge(self.current("historical_odds"), winners, M.odds_spec(ts(self.now)), winner_rows=n)
-            save_base_table(self.store, merged, "historical_odds")
+    def run(self, landed: DataFrame, checkpoint: str) -> None:
+        run_available(R.latest_payloads(R.decode_payloads(landed, self.key)), self, checkpoint)
+
+    def __call__(self, latest: DataFrame, epoch: int) -> None:
+        latest = materialize(latest)
+        links = L.latest_links(self.links).withColumnRenamed("url", "match_url")
+        rows = materialize(extract_odds(R.complete_pairs(latest).join(links, "match_url"), keep_dropped=True))
+        # Pages that changed replace their earlier rows, also with nothing.
+        if self.store.exists(self.ROWS):
+            kept = self.store.read(self.ROWS).join(latest.select("match_url"), "match_url", "left_anti")
+            self.store.write(kept.unionByName(rows), self.ROWS)
+        else:
+            self.store.write(rows, self.ROWS)
+        batch = (usable_odds(rows).drop("status").withColumn("updated_at", ts(self.now))
+                 .withColumn("seq", F.lit(epoch).cast("bigint")))
+        merged = M.merge(self.current("historical_odds"), M.dedup_odds(batch), M.odds_spec(ts(self.now)))
+        save_base_table(self.store, merged, "historical_odds")
 
     def result(self) -> DataFrame:
-        """Odds rows of every match page in the state."""
-        latest = self.store.read(self.STATE)
-        return odds_batch(self.links, None, self.key, decoded=latest)
+        """Odds rows of every match page captured so far."""
+        return usable_odds(self.store.read(self.ROWS))
 
 
 # --------------------------------------------------------------------------
-# Jobs: each call uses a fresh run folder for its store and checkpoint, seeded
-# from the tables folder, so that it computes the whole landed history.
+# Jobs: each call uses a new store and checkpoint, seeded from the tables
+# folder, so that it computes the whole landed history.
 
 
-def _run_store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    root = f"{warehouse_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    return TableStore(spark, root + "/tables"), root + "/checkpoint"
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return landed_stream(spark, landed_path(spark, tables_dir, name), name)
 
 
 def run_landed_odds_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, checkpoint = _run_store(spark, "landed_odds_refresh")
-    handler = OddsRefresh(store, seed_dir=tables_dir)
-    run_available(_landed_file(spark, tables_dir, "odds_updates"), handler, checkpoint)
-    return handler.current("historical_odds")
+    refresh = OddsRefresh(job_store(spark, None, "landed_odds_refresh"), seed_dir=tables_dir)
+    refresh.run(_landed(spark, tables_dir, "odds_updates"), refresh.store.root + "/checkpoint")
+    return refresh.current("historical_odds")
 
 
 def run_landed_fixtures_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, checkpoint = _run_store(spark, "landed_fixtures_refresh")
-    handler = FixturesRefresh(store, seed_dir=tables_dir)
-    run_available(_landed_file(spark, tables_dir, "fixture_batch"), handler, checkpoint)
-    return handler.current("fixtures")
+    refresh = FixturesRefresh(job_store(spark, None, "landed_fixtures_refresh"), seed_dir=tables_dir)
+    refresh.run(_landed(spark, tables_dir, "fixture_batch"), refresh.store.root + "/checkpoint")
+    return refresh.current("fixtures")
 
 
 def run_fixture_payloads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, checkpoint = _run_store(spark, "fixture_payloads_stream")
-    aliases = read_table(spark, tables_dir, "team_aliases")
-    handler = PayloadsRefresh(store, aliases, seed_dir=tables_dir)
-    run_available(_landed_file(spark, tables_dir, "fixture_payloads"), handler, checkpoint)
-    return handler.current("fixtures")
+    refresh = PayloadsRefresh(job_store(spark, None, "fixture_payloads_stream"),
+                              read_table(spark, tables_dir, "team_aliases"), seed_dir=tables_dir)
+    refresh.run(_landed(spark, tables_dir, "fixture_payloads"), refresh.store.root + "/checkpoint")
+    return refresh.current("fixtures")
 
 
 def run_responses_stream_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, checkpoint = _run_store(spark, "responses_stream_odds")
     links = materialize(L.extract_match_links(read_table(spark, tables_dir, "listing_html")))
-    handler = CapturesRefresh(store, links, payload_key(spark), seed_dir=tables_dir)
-    run_available(_landed_file(spark, tables_dir, "responses"), handler, checkpoint)
-    return handler.result()
+    refresh = CapturesRefresh(job_store(spark, None, "responses_stream_odds"), links, payload_key(spark),
+                              seed_dir=tables_dir)
+    refresh.run(_landed(spark, tables_dir, "responses"), refresh.store.root + "/checkpoint")
+    return refresh.result()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import json
 import pytest
 from pyspark.sql import functions as F
 
+from longshot.functions.documents import is_complete_json
 from longshot import schemas
 from longshot.functions.codec import derive_key, encode_body, with_plaintext
 from longshot.operators.odds import classify, extract_odds
@@ -192,13 +194,46 @@ def test_league_load_replay(spark):
 
 
 def test_key_stays_out_of_plans(spark):
-    import io
-    import contextlib
     key = J.payload_key(spark)
-    df = R.decode_payloads(spark.read.parquet(f"{tables_dir('sf0.01')}/responses.parquet"), key)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("extended")
-    text = out.getvalue()
-    assert key.hex().lower() not in text.lower() and "redacted" in text
-    assert J.SITE_PASSWORD not in text and J.SITE_SALT not in text
+    decoded = R.decode_payloads(read_table(spark, tables_dir("odd"), "responses"), key)
+    decoded.count()
+    plans = decoded._jdf.queryExecution()
+    shown = "".join(str(p) for p in (plans.analyzed(), plans.optimizedPlan(), plans.executedPlan())).lower()
+    assert key.hex() not in shown
+
+
+@pytest.mark.parametrize("text, whole", [
+    ("{}", True), ('{"a": 1}\n', True), ("[1, 2]", True), ("7", True), ('{"a": 1, "a": 2}', True), ("{}}", False),
+    ("{} {}", False), ("{}, {}", False), ('{"a": 1} junk', False), ('{"a": 1', False), ("", False), (None, False),
+])
+def test_complete_json(spark, text, whole):
+    """Texts are made up for the test."""
+    rows = spark.createDataFrame([(text,)], "t string")
+    assert rows.select(is_complete_json("t")).first()[0] is whole
+
+
+def test_classification_rules_in_order():
+    """Payloads are made up for the test: two faults at once, and odd values."""
+    fine = '{"d": {"homeResult": "2", "awayResult": "1"}}'
+    assert classify(_odds(openingOdd__16__1=2.0), fine, "16")[0] == "ok"
+    absent_and_wrong = json.loads(_odds())
+    market = absent_and_wrong["d"]["oddsdata"]["back"]["E-1-2-0-0-0"]
+    market["odds"] = None
+    assert classify(json.dumps(absent_and_wrong), fine, "16")[0] == "placeholder"
+    assert classify(json.dumps(absent_and_wrong), '{"d": {"homeResult": "2"}}', "16")[0] == "dropped"
+    del market["openingOdd"]["16"]
+    assert classify(json.dumps(absent_and_wrong), fine, "16")[0] == "dropped"
+    late = json.loads(_odds())
+    late["d"]["oddsdata"]["back"]["E-1-2-0-0-0"]["changeTime"]["16"]["0"] = 10**15
+    assert classify(json.dumps(late), fine, "16")[0] == "placeholder"
+    for text, goals in (("2.0", None), ("1e1", None), ("1_0", None), (" 03 ", "3")):
+        score = json.dumps({"d": {"homeResult": text, "awayResult": "0"}})
+        assert classify(_odds(), score, "16")[-2:] == (goals, "0")
+
+
+def test_page_numbers_in_any_quoting(spark):
+    """Pages are made up for the test."""
+    pages = ["<a class='x pagination-link' data-number='7'>", "<a class=pagination-link data-number=12>",
+             '<a data-class="pagination-link" data-number="9">', None]
+    rows = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert [r[0] for r in rows.select(L._page_count("html")).collect()] == [7, 12, 1, 1]

@@ -28,13 +28,17 @@ def test_matches_sql(spark, job, sql, scale):
     same_rows(getattr(J, job)(spark, folder), duck(folder, sql))
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
+@pytest.mark.parametrize("limit", ["-1", "1g"])
 def test_broadcast_and_shuffle_merges_agree(spark, limit):
     folder = tables_dir("odd")
     stored = read_table(spark, folder, "historical_odds")
     batch = read_table(spark, folder, "odds_updates")
-    merged = J.upsert_odds(stored, batch, broadcast_rows=limit)
-    same_rows(merged, duck(folder, Q.UPSERT_ODDS_SQL))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        same_rows(J.upsert_odds(stored, batch), duck(folder, Q.UPSERT_ODDS_SQL))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_upsert_is_idempotent(spark):

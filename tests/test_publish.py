@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from longshot.plans import publish as P
 from longshot.plans import publish_sql as Q
 from longshot.sources import jdbc
@@ -42,3 +44,24 @@ def test_seasonless_publish_keeps_latest_season(spark):
 def test_daily_refresh_runs(spark):
     out = {r.table_name: r.rows for r in P.run_daily_refresh(spark, tables_dir("sf0.01")).collect()}
     assert out["fixtures"] > 0 and out["historical_odds"] > 0 and len(out) == 8
+
+
+def test_publishing_statements(spark):
+    """Statements and their order; a failed merge still drops its stage."""
+    rows = spark.createDataFrame([("a", 1.5)], "id string, price double")
+    ran = []
+    conn = jdbc.Connection("jdbc:none")
+    assert jdbc.publish_keyed(rows, "t", ["id"], conn, run=ran.append, write=lambda: None)
+    create, merge, drop = ran[0]
+    assert create == 'CREATE TABLE IF NOT EXISTS "t" ("id" text, "price" double precision, PRIMARY KEY ("id"))'
+    assert merge.startswith('INSERT INTO "t"') and 'ON CONFLICT ("id")' in merge
+    assert drop.startswith('DROP TABLE IF EXISTS "t__stage_')
+
+    def fail_once(statements):
+        ran.append(statements)
+        if len(statements) > 1:
+            raise RuntimeError("merge failed")
+
+    with pytest.raises(RuntimeError):
+        jdbc.publish_keyed(rows, "t", ["id"], conn, run=fail_once, write=lambda: None)
+    assert len(ran[-1]) == 1 and ran[-1][0].startswith("DROP TABLE")
