@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from longshot.session import shared_dir
 
 # Entries a Python worker keeps per word cache; at about 200 bytes each, a
-# full cache takes some 150 MB.
-CACHED_WORDS = 700_000
+# full cache takes some 70 MB.
+CACHED_WORDS = 350_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -20,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack as pack_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -36,35 +37,61 @@ MAX_QUEUES = 1000
 ENCODED_SCHEMA = "doc_id long, source string, chunk int, start_in_chunk long, n_tokens long, tokens binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long, source string")
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]?)").fullmatch
+# Letters that each have one simple lower-case form, then marks. Tokenizers
+# keep the two apart.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*+,./:;?|]*)").fullmatch
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: its
+    own in Latin-1 if that is printable, else the next one from 256 on."""
+    letters, spare = [], iter(range(256, 512))
+    for b in range(256):
+        printable = 33 <= b <= 126 or 161 <= b <= 255 and b != 173
+        letters.append(chr(b if printable else next(spare)))
+    return letters
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 @functools.lru_cache(maxsize=2)
 def _word_ids(tokenizer_path: str) -> WordCache:
     """Word -> its token ids as little-endian 32-bit bytes.
 
-    Only for tokenizers that treat the parts between white space separately.
+    Only for byte-level tokenizers that lower-case texts and treat the parts
+    between white space separately.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    stems: dict[str, bytes] = {}
+    model = tokenizer.model
+    parts: dict[str, bytes] = {}
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+    def encode_part(part: str) -> bytes:
+        letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode()])
+        ids = [token.id for token in model.tokenize(letters)]
+        return pack_bytes(f"<{len(ids)}I", *ids)
 
     def compute(words: list[str]) -> list[bytes]:
-        # Plain words differ mostly in case and in a closing mark, so their
-        # lower-case stems are encoded once.
-        plain = [PLAIN_WORD(w) for w in words]
-        parts = {p for m in plain if m for p in (m[1].lower(), m[2])}
-        if len(stems) > cache.limit:
-            stems.clear()
-        new = [p for p in parts if p not in stems]
-        stems.update(zip(new, encode(new)))
-        other = encode([w for w, m in zip(words, plain) if not m])
-        return [stems[m[1].lower()] + stems[m[2]] if m else next(other) for m in plain]
+        # Plain words differ mostly in case and in closing marks, so their
+        # lower-case stems and their marks are encoded once.
+        if len(parts) > cache.limit:
+            parts.clear()
+        found, other = [], []
+        for word in words:
+            plain = PLAIN_WORD(word)
+            ids = b""
+            for part in (plain[1].lower(), plain[2]) if plain else ():
+                if part and part not in parts:
+                    parts[part] = encode_part(part)
+                ids += parts[part] if part else b""
+            found.append(ids)
+            if not plain:
+                other.append(len(found) - 1)
+        for i, encoding in zip(other, tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
+            found[i] = np.array(encoding.ids, "<u4").tobytes()
+        return found
 
     cache = WordCache(compute)
     return cache
