@@ -9,9 +9,11 @@ return the rows they would publish.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from longshot import schemas
-from longshot.plans import analytics, fixtures, odds
+from longshot.functions.rounds import LEAGUE_SLUGS
+from longshot.plans import analytics, fixtures, merges, odds
 from longshot.plans.merges import current_table, job_store
 from longshot.sources import jdbc
 from longshot.sources.tables import TableStore, read_table
@@ -38,6 +40,29 @@ def run_publish_fixtures(spark: SparkSession, tables_dir: str, keys: list[str] |
     return jdbc.published(spark, "fixtures", rows, conn)
 
 
+def run_publish_league_odds(spark: SparkSession, tables_dir: str, league: str = "epl") -> DataFrame:
+    """Merge the landed odds, then publish one league's rows into the target
+    that all leagues share; returns the target, which held the stored odds."""
+    before = jdbc.odds_to_publish(read_table(spark, tables_dir, "historical_odds"))
+    merged = merges.run_upsert_odds(spark, tables_dir)
+    competition = LEAGUE_SLUGS.get(league.lower(), league.lower())
+    rows = jdbc.odds_to_publish(analytics.competition_odds(merged, competition))
+    conn = jdbc.configured(spark)
+    jdbc.publish_keyed(rows, "historical_odds", schemas.ODDS_KEY, conn)
+    return jdbc.published(spark, "historical_odds", jdbc.after_merge(before, rows, schemas.ODDS_KEY), conn)
+
+
+def run_publish_landed_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed fixtures, then publish them by round and both teams,
+    where the latest season wins; returns the target, which held the stored ones."""
+    keys = ["round", "home_team", "away_team"]
+    before = jdbc.fixtures_to_publish(read_table(spark, tables_dir, "fixtures"), keys).drop("inserted_at")
+    rows = jdbc.fixtures_to_publish(merges.run_upsert_fixtures(spark, tables_dir), keys).drop("inserted_at")
+    conn = jdbc.configured(spark)
+    jdbc.publish_keyed(rows, "fixtures_by_round", keys, conn)
+    return jdbc.published(spark, "fixtures_by_round", jdbc.after_merge(before, rows, keys), conn)
+
+
 def publish_facts(spark: SparkSession, facts: dict[str, DataFrame]) -> DataFrame:
     """Replace each fact table in the database; returns, per table, its
     rows and whether it was published (empty tables are skipped)."""
@@ -49,11 +74,28 @@ def publish_facts(spark: SparkSession, facts: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(summary, "table_name string, rows bigint, published boolean")
 
 
-def run_publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _facts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     odds_rows = read_table(spark, tables_dir, "historical_odds")
     fixture_rows = read_table(spark, tables_dir, "fixtures")
-    built = analytics.refresh_analytics(job_store(spark, None, "publish_facts"), odds_rows, fixture_rows)
-    return publish_facts(spark, built)
+    return analytics.refresh_analytics(job_store(spark, None, "publish_facts"), odds_rows, fixture_rows)
+
+
+def run_publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_facts(spark, _facts(spark, tables_dir))
+
+
+def run_publish_facts_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the fact tables and return every cell with its column's name and place."""
+    built = _facts(spark, tables_dir)
+    publish_facts(spark, built)
+    out = None
+    for name in analytics.FACT_TABLES:
+        rows = analytics.cells(built[name], analytics.fact_keys(name)).withColumn("table_name", F.lit(name))
+        identity = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
+                    for c, t in (("competition", "string"), ("round", "int"), ("season", "string"), ("club", "string"))]
+        rows = rows.select("table_name", *identity, "column_name", "column_position", "value")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def run_daily_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -72,3 +114,8 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, store: TableStore |
                ("historical_odds", odds_rows.count(), conn is not None)]
     summary += [(name, df.count(), published.get(name, False)) for name, df in built.items()]
     return spark.createDataFrame(summary, "table_name string, rows bigint, published boolean")
+
+
+def run_daily_refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every table after the daily chain."""
+    return run_daily_refresh(spark, tables_dir).select("table_name", F.col("rows").alias("row_count"))

@@ -114,6 +114,11 @@ def published(spark: SparkSession, target: str, source: DataFrame, conn: Connect
     return spark.read.jdbc(conn.url, quote(target), properties=conn.properties()).select(*source.columns)
 
 
+def after_merge(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``target`` once ``source`` is merged into it by ``keys``."""
+    return target.join(source.select(*keys), keys, "left_anti").select(*source.columns).unionByName(source)
+
+
 def replace_table(df: DataFrame, target: str, conn: Connection | None) -> bool:
     """Drop and recreate ``target`` with the rows of ``df``; an empty frame
     is skipped so the old copy stays."""
