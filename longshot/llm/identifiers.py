@@ -6,7 +6,7 @@ telling contexts. Known identifiers are the seeds: the words before them are
 candidate contexts. Contexts and the values found in them form a graph, on
 which scores spread back and forth: a context is as good as its values, a
 value as good as its best context. Values in contexts that score high enough
-are reported as well.
+are reported as well; long keys are, wherever they stand.
 
 Everything runs in Spark expressions; texts are read once, and only short
 mentions take part in the rounds.
@@ -38,8 +38,8 @@ KINDS = [*PATTERNS, FOUND]
 # A mention is a run of eight or more characters with a digit in it, between
 # white space, quotes or brackets.
 MENTION = r"(?<![^\s\"'()\[\]{}<>|,;])(?=[^\s\"'()\[\]{}<>|,;0-9]*+[0-9])[^\s\"'()\[\]{}<>|,;]{8,}+"
-# Long runs of hexadecimal digits are keys whatever stands before them.
-SEED = r"^[0-9A-Fa-f]{32,}$"
+# Long runs of hexadecimal digits are keys whatever stands around them.
+KEY = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 CONTEXT_CHARS = 48
 
 
@@ -129,7 +129,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     Returns the columns of ``docs`` but ``text``, and ``base`` and ``spans``:
     arrays of (kind, start, end), where kind counts through ``KINDS``, start
     and end count characters, and end is exclusive. ``spans`` holds ``base``
-    and the identifiers found by context, none of which overlaps it.
+    and the keys and identifiers found by context, none of which overlaps it.
 
     A null text counts as empty and has no spans. Repeated rows, null ids and
     further columns pass through.
@@ -142,11 +142,16 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
         _matches(F.col("text"), MENTION).alias("mentions")), "mentions")
 
     mentions = (scanned.select("at", "base", F.explode("mentions").alias("m"))
-                .select("at", "m.start", "m.end", F.lower("m.value").alias("value"), context.alias("context"),
+                .select("at", "base", "m.start", "m.end", F.lower("m.value").alias("value"), context.alias("context"),
                         _overlaps(F.col("base"), F.col("m")).alias("known"))
-                .withColumn("seed", F.col("known") | F.col("value").rlike(SEED))
-                .filter("context != ''"))
-    found = (mentions.filter("not known").join(telling_contexts(mentions), "context")
+                .withColumn("key", F.col("value").rlike(KEY)).withColumn("seed", F.col("known") | F.col("key")))
+    keys = (mentions.filter("key").select("at", "base", "start", F.explode(_matches(F.col("value"), KEY)).alias("m"))
+            .select("at", "base", (F.col("start") + F.col("m.start")).alias("start"),
+                    (F.col("start") + F.col("m.end")).alias("end"))
+            .filter(~_overlaps(F.col("base"), F.struct("start", "end"))).drop("base"))
+    telling = telling_contexts(mentions.select("context", "value", "seed").filter("context != ''"))
+    told = mentions.filter("not key and not known").join(telling, "context").select("at", "start", "end")
+    found = (keys.unionByName(told)
              .groupBy("at").agg(F.sort_array(F.collect_list(F.struct(
                  F.lit(KINDS.index(FOUND)).alias("kind"), "start", "end"))).alias("more")))
     return (scanned.drop("mentions").join(found, "at", "left")

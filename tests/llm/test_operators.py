@@ -207,6 +207,16 @@ def test_identifiers(spark, docs, empty):
     assert identifiers.redact(docs).columns == docs.columns and identifiers.redact(empty).collect() == []
 
 
+def test_keys_are_found_wherever_they_stand(spark):
+    key = "0123456789abcdef" * 2  # made up
+    rows = [(0, key), (1, f"Commit {key.upper()} broke it"), (2, f'rare "{key}"'), (3, f"{key}@example.org"),
+            (4, f"It was id={key}.")]
+    got = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(identifiers.KINDS[s.kind], s.start, s.end) for s in r.spans] for r in got} == {
+        0: [("found", 0, 32)], 1: [("found", 7, 39)], 2: [("found", 6, 38)], 3: [("email", 0, 44)],
+        4: [("found", 10, 42)]}
+
+
 def test_quality(spark, docs, empty):
     rows = [(i, prose(i, 40) if i % 2 else "### ".join(prose(i, 40).upper().split())) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
