@@ -8,12 +8,20 @@ which scores spread back and forth: a context is as good as its values, a
 value as good as its best context. Values in contexts that score high enough
 are reported as well; long keys are, wherever they stand.
 
-Everything runs in Spark expressions; texts are read once, and only short
-mentions take part in the rounds.
+Contexts are learned from long values with digits. Once they are known, a
+second pass takes whatever stands in them, also short values, values without
+digits and numbers in groups, if most values of the context look like
+identifiers: "call me" precedes phone numbers, but more often plain words.
+
+Everything runs in Spark expressions, and only short mentions take part in the
+rounds.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +49,15 @@ MENTION = r"(?<![^\s\"'()\[\]{}<>|,;])(?=[^\s\"'()\[\]{}<>|,;0-9]*+[0-9])[^\s\"'
 # Long runs of hexadecimal digits are keys whatever stands around them.
 KEY = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 CONTEXT_CHARS = 48
+# What may stand between a context and its value: white space, brackets and
+# quotes, but not an empty pair of quotes.
+OPENING = r"""(?:[\s(\[{<]|"(?!")|'(?!'))*+(?<=[\s"'()\[\]{}<>|,;])"""
+# A value in a telling context: all that is quoted, a number in groups, or a
+# run of characters with a letter or digit in it.
+VALUE = (r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
+         r"|(?=[A-Z]*+[0-9])[A-Z0-9]{4}(?:[ -][A-Z0-9]{4}(?![A-Za-z0-9]))++(?:[ -][A-Z0-9]{1,3}(?![A-Za-z0-9]))?+"
+         r"|[0-9]{2,}+(?:[ -][0-9]{2,}+(?![A-Za-z]))++"
+         r"|(?=[^\s\"'()\[\]{}<>|,;]*?[\p{L}\p{N}])[^\s\"'()\[\]{}<>|,;]++)")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -123,6 +140,41 @@ def telling_contexts(mentions: DataFrame, rounds: int = 3, least_score: float =
     return contexts.filter((F.col("score") >= least_score) & (F.col("n") >= least_values)).select("context", "score")
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for the longest of the words that matches. Words share their
+    beginnings in it, so its time hardly depends on their number."""
+    parts = [re.sub(r"\W", lambda c: rf"\x{{{ord(c[0]):x}}}", first) + _any_of([w[1:] for w in same]) if first else ""
+             for first, same in groupby(sorted(words, reverse=True), lambda w: w[:1])]
+    return parts[0] if len(parts) == 1 else f"(?:{'|'.join(parts)})"
+
+
+def values_in_contexts(texts: DataFrame, contexts: list[str], least_share: float = 0.5) -> DataFrame:
+    """(at, start, end): all values that stand in the given contexts.
+
+    ``texts`` has the columns at, text and base. Contexts count if at least
+    ``least_share`` of their distinct values are known or long with a digit.
+    """
+    # A single word is a context only at the start or right after a mention.
+    single = [c for c in contexts if not re.search(r"\s", c)]
+    double = [c for c in contexts if re.search(r"\s", c)]
+    before = "|".join([rf"(?:\G|(?<!\S))(?iu:(?>{_any_of(double)}))"] * bool(double)
+                      + [rf"\G\s*+(?iu:(?>{_any_of(single)}))"] * bool(single))
+    lead = f"(?:{before}){OPENING}"
+    hinted = texts.filter(F.col("text").rlike(f"(?iu){_any_of(contexts)}"))
+    matches = hinted.select("at", "base", F.explode(_matches(F.col("text"), f"{lead}{VALUE}|{MENTION}")).alias("m"))
+    opening = F.regexp_extract("m.value", f"^{lead}", 0)
+    values = (matches.select("at", "base", "m.*", opening.alias("opening")).filter("opening != ''")
+              .select("at", "base", (F.col("start") + F.length("opening")).alias("start"), "end",
+                      F.lower(F.substr("value", F.length("opening") + 1)).alias("value"),
+                      F.lower(F.regexp_extract("opening", rf"^\s*+({before})", 1)).alias("context"))
+              .withColumn("known", _overlaps(F.col("base"), F.struct("start", "end"))))
+    values = written(values.drop("base"), "values")
+    likely = F.col("known") | (F.length("value") >= 8) & F.col("value").rlike("[0-9]")
+    trusted = (values.groupBy("context", "value").agg(F.max(likely.cast("int")).alias("likely"))
+               .groupBy("context").agg(F.avg("likely").alias("share")).filter(F.col("share") >= least_share))
+    return values.filter("not known").join(trusted, "context", "left_semi").select("at", "start", "end")
+
+
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every whole text.
 
@@ -134,12 +186,18 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     A null text counts as empty and has no spans. Repeated rows, null ids and
     further columns pass through.
     """
+    return _marked(docs).select("row.*", "base", "spans")
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """(row, text, base, spans): what ``find_identifiers`` returns, its further
+    columns as a struct, with the text."""
     kept = [c for c in docs.columns if c != "text"]
-    whole = docs.select(F.struct(*kept).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
     context = F.regexp_extract(F.lower("m.before"), r"(\S+\s+\S+|\S+)[\s\"'(\[{<]*$", 1)
-    scanned = written(whole.select(
-        "row", F.monotonically_increasing_id().alias("at"), _base_spans(F.col("text")).alias("base"),
-        _matches(F.col("text"), MENTION).alias("mentions")), "mentions")
+    scanned = written(docs.select(
+        F.struct(*kept).alias("row"), "text", F.monotonically_increasing_id().alias("at"),
+        _base_spans(text).alias("base"), _matches(text, MENTION).alias("mentions")), "mentions")
 
     mentions = (scanned.select("at", "base", F.explode("mentions").alias("m"))
                 .select("at", "base", "m.start", "m.end", F.lower("m.value").alias("value"), context.alias("context"),
@@ -149,21 +207,31 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
             .select("at", "base", (F.col("start") + F.col("m.start")).alias("start"),
                     (F.col("start") + F.col("m.end")).alias("end"))
             .filter(~_overlaps(F.col("base"), F.struct("start", "end"))).drop("base"))
-    telling = telling_contexts(mentions.select("context", "value", "seed").filter("context != ''"))
+    telling = materialize(telling_contexts(mentions.select("context", "value", "seed").filter("context != ''")))
     told = mentions.filter("not key and not known").join(telling, "context").select("at", "start", "end")
-    found = (keys.unionByName(told)
-             .groupBy("at").agg(F.sort_array(F.collect_list(F.struct(
-                 F.lit(KINDS.index(FOUND)).alias("kind"), "start", "end"))).alias("more")))
+    found = keys.unionByName(told).withColumn("whole", F.lit(False))
+    # Few contexts are telling, as each needs many identifiers of its own.
+    contexts = [r.context for r in telling.select("context").collect()]
+    if contexts:
+        found = found.unionByName(values_in_contexts(scanned.select("at", "text", "base"), contexts)
+                                  .withColumn("whole", F.lit(True)))
+    found = found.groupBy("at").agg(F.collect_list(F.struct("start", "end", "whole")).alias("found"))
+    # Whole values take the place of the runs and keys inside them.
+    whole = F.filter("found", lambda s: s["whole"])
+    more = F.concat(whole, F.filter("found", lambda s: ~s["whole"] & ~_overlaps(whole, s)))
+    more = F.sort_array(F.transform(more, lambda s: F.struct(
+        F.lit(KINDS.index(FOUND)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return (scanned.drop("mentions").join(found, "at", "left")
-            .select("row.*", "base", F.when(F.col("more").isNull(), F.col("base"))
-                    .otherwise(F.concat("base", "more")).alias("spans")))
+            .select("row", "text", "base", F.when(F.col("found").isNull(), F.col("base"))
+                    .otherwise(F.concat("base", more)).alias("spans")))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in
     ``[email]``; a null text stays null, and all columns keep their places."""
-    marked = find_identifiers(docs.select("*", F.col("text").alias("_text")))
-    text, labels = F.col("_text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
+    # A struct needs a column, also when a table holds texts alone.
+    marked = _marked(docs.select("*", F.lit(True).alias("_row")))
+    text, labels = F.col("text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
     # Overlapping spans are replaced once, under the kind of the first.
     spans = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
@@ -177,7 +245,7 @@ def redact(docs: DataFrame) -> DataFrame:
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate(spans, first, cut, lambda d: F.concat(
         F.array_join(d["parts"], ""), F.substr(text, d["at"] + 1)))
-    return marked.withColumn("text", F.when(F.size("spans") == 0, text).otherwise(clean)).select(*docs.columns)
+    return marked.select("row.*", F.when(F.size("spans") == 0, text).otherwise(clean).alias("text")).select(*docs.columns)
 
 
 def run_document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

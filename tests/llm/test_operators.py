@@ -217,6 +217,20 @@ def test_keys_are_found_wherever_they_stand(spark):
         4: [("found", 10, 42)]}
 
 
+def test_telling_contexts_hold_values_of_any_form(spark):
+    # All values are made up.
+    values = ["x7", "hunter", "correct horse", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f'{prose(i, 8)} token = "{"0123456789abcdef" * 2}{i}" over' for i in range(12)]
+    texts += [f'the token = "{v}" over' for v in values] + ["My Token = GB82 WEST 1234 5698 7654 32 and more"]
+    texts += [f"please call me +1 (234) 567-{8000 + i}" for i in range(12)]
+    texts += [f"please call me {w}" for w in [*WORDS, "back", "soon", "later"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in identifiers.redact(docs).collect()}
+    assert [clean[i] for i in range(12, 17)] == ['the token = "[found]" over'] * 4 + ["My Token = [found] and more"]
+    assert all(clean[i] == f"{prose(i, 8)} token = \"[found]\" over" for i in range(12))
+    assert all(clean[i] == texts[i] for i in range(29, len(texts)))
+
+
 def test_quality(spark, docs, empty):
     rows = [(i, prose(i, 40) if i % 2 else "### ".join(prose(i, 40).upper().split())) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
