@@ -138,9 +138,9 @@ def test_lattice(docs, empty):
     import sentencepiece
 
     path = tokenizer_file("piece_bpe_32k.model")
-    encoded = lattice.encode(docs.filter("doc_id > 0 and length(text) < 9000 or text is null"), path)
-    texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    assert {r.doc_id: r.text for r in lattice.decode(encoded, path).collect()}.items() <= texts.items()
+    encoded = lattice.encode(docs.filter("doc_id > 0"), path).cache()
+    texts = {r.doc_id: r.text or "" for r in docs.filter("doc_id > 0").collect()}
+    assert {r.doc_id: r.text for r in lattice.decode(encoded, path).collect()} == texts
     # The best of all ways to cut a word, found by trying them.
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(259, model.get_piece_size())}
@@ -154,6 +154,15 @@ def test_lattice(docs, empty):
     assert lattice.encode(empty, path).collect() == []
 
 
+def test_segments_of_a_word_give_the_same_pieces(spark, monkeypatch):
+    path = tokenizer_file("piece_bpe_32k.model")
+    words = spark.createDataFrame([("▁" + prose(i, 12).replace(" ", ""),) for i in range(20)] + [("漢字a" * 9,)], "word string")
+    pieces = lattice.piece_table(spark, path)
+    whole = sorted(map(tuple, lattice.encode_words(words, pieces).collect()))
+    monkeypatch.setattr(lattice, "SEGMENT", 5)
+    assert sorted(map(tuple, lattice.encode_words(words, pieces).collect())) == whole
+
+
 def _vectors(spark, n=400, dims=8):
     rng = np.random.default_rng(3)
     values = rng.standard_normal((n, dims))
