@@ -202,6 +202,19 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).collect() == []
 
 
+def test_one_very_large_vector_leaves_the_others_their_neighbours(spark):
+    values, vectors = _vectors(spark)
+    values = np.vstack([values, 1e9 * values[7]])
+    large = spark.createDataFrame([(400, values[400].tolist(), "x")], vectors.schema)
+    got = neighbours.nearest_neighbours(vectors.union(large), vectors.filter("vec_id % 20 = 0"), k=10).toPandas()
+    hits = []
+    for q, found in got.groupby("query_id"):
+        scores = values @ values[q]
+        order = [j for j in np.lexsort((np.arange(401), -scores)) if j != q][:10]
+        hits.append(len(set(order) & set(found.vec_id)) / 10)
+    assert len(hits) == 20 and np.mean(hits) >= 0.9
+
+
 def test_identifiers(spark, docs, empty):
     key = "0123456789abcdef" * 2
     rows = [(i, f"{prose(i, 8)} token = \"{key[i:]}{i}{key[:i]}\" {prose(i + 50, 5)}") for i in range(12)]
