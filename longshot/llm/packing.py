@@ -11,6 +11,9 @@ With fixed packet sizes, the packets a queue has sent after any number of
 rounds follow from its credit alone. So each document finds its places from
 its position in its queue and one small table of queues, and nothing but that
 table is shared between tasks.
+
+The table holds the largest sources. All others share one more queue, with the
+sum of their shares, and are mixed inside it in their own proportions.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ from pyspark.sql import functions as F
 from longshot.llm.common import WordCache, tokenizer_file, written
 from longshot.sources.tables import read_table
 
-# Queues kept apart: the largest sources, by tokens. All further ones share
-# the last queue, which bounds the table of queues whatever the corpus holds.
+# Queues in the table: the largest sources, by tokens, and one that all further
+# sources share, which bounds the table whatever the corpus holds.
 MAX_QUEUES = 1000
 ENCODED_SCHEMA = "doc_id long, source string, chunk int, start_in_chunk long, n_tokens long, tokens binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -169,6 +172,8 @@ class Queues:
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch], queues: Queues, window: int) -> Iterator[pa.RecordBatch]:
+    """Cut parts of documents, which begin at ``start``, where their queue's
+    packets and the sequences end."""
     names = [f.split()[0] for f in PIECES_SCHEMA.split(", ")]
     for batch in batches:
         rows = batch.to_pydict()
@@ -183,12 +188,47 @@ def cut_batches(batches: Iterator[pa.RecordBatch], queues: Queues, window: int)
             continue
         start, length, place = np.concatenate(found, axis=1)
         take = pa.array(parent, pa.int32())
+        start = start + np.array(rows["start"], np.int64)[parent]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(take), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
-             batch.column("n_tokens").take(take), pa.array(place // window), pa.array(place % window),
+             batch.column("doc_tokens").take(take), pa.array(place // window), pa.array(place % window),
              batch.column("source").take(take)], names=names)
 
 
+def mix_sources(rows: DataFrame, packet: int) -> DataFrame:
+    """Give documents of any number of sources their places in one queue.
+
+    ``rows`` has each document's position in its source, and the source's
+    tokens (``total``) and weight. Sources send packets at a pace that follows
+    their weight, from a moment of their own on, so that small ones don't all
+    begin or end together. Returns the parts of documents in these packets,
+    with ``position`` in the queue.
+    """
+    first, last = (F.floor((F.col("position") + n) / packet) for n in (F.lit(0), F.col("n_tokens") - 1))
+
+    def part(k):
+        start = F.greatest(k * packet - F.col("position"), F.lit(0))
+        length = F.least((k + 1) * packet - F.col("position"), F.col("n_tokens")) - start
+        moment = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+        sent = k * packet + moment * F.least(F.lit(packet), F.col("total") - k * packet)
+        return F.struct(F.coalesce(F.try_divide(sent, F.col("weight")), F.lit(float("inf"))).alias("time"),
+                        k.alias("packet"), start.alias("start"), length.alias("n_tokens"),
+                        F.substr("tokens", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("tokens"))
+
+    parts = rows.select("doc_id", "source", "queue", "position", F.col("n_tokens").alias("doc_tokens"),
+                        F.explode(F.transform(F.sequence(first, last), part)).alias("p"))
+    # Rows are numbered in order, with their partition in the upper bits.
+    ordered = written(parts.orderBy("p.time", "source", "p.packet", F.col("position") + F.col("p.start"))
+                      .select("doc_id", "source", "queue", "doc_tokens", "p.start", "p.n_tokens", "p.tokens",
+                              F.monotonically_increasing_id().alias("row")), "ordered").withColumn(
+        "range", F.shiftright("row", 33))
+    before = lambda w: F.coalesce(F.sum("n_tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ordered.groupBy("queue", "range").agg(F.sum("n_tokens").alias("n_tokens")).select(
+        "range", before(Window.partitionBy("queue").orderBy("range")).alias("base"))
+    return (ordered.withColumn("inside", before(Window.partitionBy("range").orderBy("row"))).join(ranges, "range")
+            .withColumn("position", F.col("base") + F.col("inside")))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2,
          weights: dict[str, float] | None = None, least_packet: int = 64) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
@@ -217,21 +257,33 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     chunks = chunks.withColumn("queue", queue_of)
     rest = chunks.filter(F.col("queue") == len(numbers)).agg(F.sum("tokens")).first()[0] or 0
     totals = [n for _, n in largest] + [rest]
-    if weights:
-        low = min(weights.values())
-        shares = [weights.get(s, low) for s, _ in largest] + [low if rest else 0]
-    else:
-        shares = totals
+    low = min(weights.values()) if weights else None
+    shares = [weights.get(s, low) for s, _ in largest] if weights else totals[:-1]
+    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
+    small = None
+    if rest:
+        small = chunks.filter(F.col("queue") == len(numbers)).groupBy("source").agg(F.sum("tokens").alias("total"))
+        if weights:
+            given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()],
+                                                      "source string, weight double")
+            small = small.join(given, "source", "left").withColumn("weight", F.coalesce("weight", F.lit(float(low))))
+        else:
+            small = small.withColumn("weight", F.col("total").cast("double"))
+        small = written(small, "small")
+    shares = [*shares, small.agg(F.sum("weight")).first()[0] if rest else 0]
     queues = Queues.of(totals, shares, window, least_packet)
 
-    before = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
     # Written first, so that Spark knows its size and need not move the tokens
     # to join it where it is small.
-    bases = written(chunks.select("source", "chunk", "queue",
-                                  F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base")), "bases")
+    bases = written(chunks.select("source", "chunk", "queue", "base"), "bases")
     placed = encoded.join(bases, ["source", "chunk"]).withColumn("position", F.col("base") + F.col("start_in_chunk"))
-    return placed.select("doc_id", "source", "queue", "position", "n_tokens", "tokens").mapInArrow(
-        lambda b: cut_batches(b, queues, window), PIECES_SCHEMA)
+    columns = ["doc_id", "source", "queue", "position", "start", "n_tokens", "doc_tokens", "tokens"]
+    parts = placed.withColumn("start", F.lit(0).cast("long")).withColumn("doc_tokens", F.col("n_tokens")).select(*columns)
+    if rest:
+        mixed = mix_sources(placed.filter(F.col("queue") == len(numbers)).join(small, "source"), least_packet)
+        parts = parts.filter(F.col("queue") < len(numbers)).unionByName(mixed.select(*columns))
+    return parts.mapInArrow(lambda b: cut_batches(b, queues, window), PIECES_SCHEMA)
 
 
 def run_pack_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

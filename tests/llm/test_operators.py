@@ -85,6 +85,26 @@ def test_queues_hold_their_shares():
     assert all(abs(np.bincount(w, minlength=3) - [200, 100, 100]).max() <= 1 for w in owner.reshape(-1, 400))
 
 
+def test_small_sources_hold_their_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 3)
+    rows = [(100 * s + i, prose(100 * s + i, 300), f"s{s}") for s in range(8) for i in range(14 if s < 2 else 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    path = tokenizer_file("word_bpe_49k.json")
+    for weights in (None, {"s7": 3, "s0": 1}):
+        pieces = packing.pack(docs, path, window=2048, weights=weights).toPandas()
+        for _, found in pieces.sort_values("start").groupby("doc_id"):
+            assert found.start.tolist() == [0, *found.length.cumsum()[:-1]]
+            assert found.length.sum() == found.doc_tokens.iloc[0]
+        for _, found in pieces.sort_values("offset").groupby("sequence_id"):
+            assert found.offset.tolist() == [0, *found.length.cumsum()[:-1]]
+        assert (pieces.groupby("sequence_id").length.sum()[:-1] == 2048).all()
+        tokens = pieces.groupby("source").length.sum()
+        share = tokens / tokens.sum() if weights is None else (tokens * 0 + 0.1).where(tokens.index != "s7", 0.3)
+        for k in range(4):
+            held = pieces[pieces.sequence_id == k].groupby("source").length.sum() / 2048
+            assert set(held.index) == set(share.index) and (held - share).abs().max() < 0.06
+
+
 def test_near_duplicates(spark, docs, empty):
     texts = {i: prose(100 + i // 6, 60).split() for i in range(60)}
     for i, words in texts.items():
