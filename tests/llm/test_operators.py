@@ -174,6 +174,14 @@ def test_lattice(docs, empty):
     assert lattice.encode(empty, path).collect() == []
 
 
+def test_documents_are_decoded_again(spark, docs):
+    path = tokenizer_file("piece_bpe_32k.model")
+    mark = spark.createDataFrame([(90, "the mark ▁ reads as a space")], "doc_id long, text string")
+    got = lattice.encode_and_check(docs.select("doc_id", "text").union(mark), path)
+    assert sorted((r.doc_id or -1, r.unchanged) for r in got.collect()) == sorted(
+        [(r.doc_id or -1, True) for r in docs.collect()] + [(90, False)])
+
+
 def test_segments_of_a_word_give_the_same_pieces(spark, monkeypatch):
     path = tokenizer_file("piece_bpe_32k.model")
     words = spark.createDataFrame([("▁" + prose(i, 12).replace(" ", ""),) for i in range(20)] + [("漢字a" * 9,)], "word string")
