@@ -116,10 +116,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         hit = (upto.join(ranges, "query_id").filter("upto >= wanted").groupBy("query_id")
                .agg(F.min(F.struct("upto", "bin", "n")).alias("hit")))
         # A bin of width one is the k-th score itself: low equals high from
-        # then on. Without a hit there are fewer than k candidates left, and
-        # all of them are wanted.
+        # then on. Without a hit, fewer than k candidates lie in the range, and
+        # all below it are wanted too, down to the mark of the query's own row.
         width = F.ceil((F.col("high") - F.col("low")) / F.lit(BINS)).cast("long")
-        low = F.when(F.col("hit").isNull(), F.col("low")).otherwise(F.col("low") + F.col("hit.bin") * width)
+        low = F.when(F.col("hit").isNull(), F.lit(1 - 2**63)).otherwise(F.col("low") + F.col("hit.bin") * width)
         high = F.when(F.col("hit").isNull() | (width <= 1), low).otherwise(F.least(low + width, F.col("high")))
         ranges = materialize(ranges.join(hit, "query_id", "left").select(
             "query_id", low.alias("low"), high.alias("high"),

@@ -217,6 +217,13 @@ def test_exact_top_k(spark, monkeypatch):
     assert top_k.exact_top_k(few.limit(0), few, 5).collect() == []
 
 
+def test_exact_top_k_returns_very_low_scores(spark):
+    a = 2.0**19
+    few = spark.createDataFrame([(0, [a, a]), (1, [-a, -a]), (2, [-a, 0.0])], "vec_id long, embedding array<double>")
+    got = top_k.exact_top_k(few, few, 5).filter("query_id = 0")
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(0, 1, 2, -2**54), (0, 2, 1, -2**55)]
+
+
 def test_nearest_neighbours(spark):
     values, vectors = _vectors(spark)
     got = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=10).toPandas()
