@@ -26,9 +26,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
-    copies = written(near_duplicates(docs).filter("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near copies: that with the smallest id.
+
+    Rows are told apart by a number, as ids may be repeated or null.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = written(near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

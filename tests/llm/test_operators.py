@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from longshot.llm import (chat, identifiers, lattice, near_duplicates, neighbours, packing, quality, sharding,
                           token_counts, top_k)
 from longshot.llm.common import tokenizer_file
@@ -126,6 +127,13 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_repeated_and_missing_ids_leave_one_copy(spark):
+    rows = [(None, prose(1, 80)), (4, prose(1, 80)), (1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[4], rows[5]], key=str)
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     base = prose(5, 200).split()
