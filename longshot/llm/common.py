@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from longshot.session import shared_dir
 
@@ -30,6 +31,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join to a table with one row per key and ``n``, how many of
+    ``rows`` have that key.
+
+    Rows of frequent keys stay where they are, and those keys are sent to them:
+    no task gets all rows of one key. A key is frequent if it has more than a
+    quarter of an even partition, so there are at most four per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = rows.count() / (4 * partitions)
+    frequent = F.broadcast(lookup.filter(F.col("n") > limit))
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent.select(key), key, "left_anti").join(lookup.filter(F.col("n") <= limit), key))
+
+
 class WordCache(dict):
     """Values of words, computed in batches for words not seen before.
 

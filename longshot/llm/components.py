@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.llm.common import join_spread
 from longshot.sources.tables import materialize
 
 
@@ -32,11 +33,11 @@ def components(links: DataFrame) -> DataFrame:
                         .distinct())
     while not _all_stars(links):
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        lowest = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low"))
-        large = (both.join(lowest, "node").filter("other > node")
+        lowest = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low"), F.count("*").alias("n"))
+        large = (join_spread(both, lowest, "node").filter("other > node")
                  .select(F.col("other").alias("node"), F.col("low").alias("other")).distinct())
-        lowest = large.groupBy("node").agg(F.min("other").alias("low"))
-        small = (large.join(lowest, "node")
+        lowest = large.groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("n"))
+        small = (join_spread(large, lowest, "node")
                  .select(F.when(F.col("other") == F.col("low"), F.col("node")).otherwise(F.col("other")).alias("node"),
                          F.col("low").alias("other"))
                  .unionByName(lowest.select("node", F.col("low").alias("other"))).distinct())
