@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 
 def match_id(url: str | Column) -> Column:
-    """Site match id of a match page URL: the text after the sixth ``/``, then
-    after its last ``-``, then before the next ``/``. A URL with fewer than six
-    slashes keeps the whole URL as the first piece."""
+    """Site match id of a match page URL: the text after the sixth ``/``, or
+    after the last one where there are fewer, then after its last ``-``, then
+    before the next ``/``."""
     u = F.col(url) if isinstance(url, str) else url
-    slashes = F.length(u) - F.length(F.replace(u, F.lit("/"), F.lit("")))
-    tail = F.when(slashes >= 6, F.element_at(F.split(u, "/", 7), -1)).otherwise(u)
-    after_dash = F.substring_index(tail, "-", -1)
+    after_dash = F.substring_index(F.element_at(F.split(u, "/", 7), -1), "-", -1)
     return F.substring_index(after_dash, "/", 1)

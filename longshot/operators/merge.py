@@ -12,6 +12,7 @@ adaptive execution turns into broadcasts where the measured bytes allow it.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,20 @@ def merge(stored: DataFrame, winners: DataFrame, spec: MergeSpec) -> DataFrame:
     return updated.unionByName(inserted)
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that one of two tables has more often than the other.
+    NULL equals NULL."""
+    sides = before.withColumn("__side", F.lit(-1)).unionByName(after.withColumn("__side", F.lit(1)))
+    return sides.groupBy(*before.columns).agg(F.sum("__side").alias("__side")).where("__side != 0").select(*before.columns)
+
+
+def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows that agree with one of ``keys`` in all its columns, NULL with NULL,
+    or with ``left_anti`` those that don't."""
+    other = keys.toDF(*[f"_{c}" for c in keys.columns])
+    return rows.join(other, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns]), how)
+
+
 # --------------------------------------------------------------------------
 # The two base tables
 

@@ -44,7 +44,10 @@ CLASSIFIED = ("match_url string, competition string, season string, home_team st
 
 ABSENT, WRONG = object(), object()
 NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*").fullmatch
-INTEGER = re.compile(r"\s*[+-]?[0-9]+\s*").fullmatch
+INTEGER = re.compile(r"\s*(\+|(-))?0*([0-9]+)\s*").fullmatch
+# Longer whole numbers in JSON are read as floats: Python refuses to parse
+# very long ones, and floats end at 10**308.
+LONGEST_WHOLE = 300
 
 
 def _find(document, *path):
@@ -70,14 +73,20 @@ def _price(value) -> float | None:
 
 
 def _score(value) -> str | None:
-    if isinstance(value, int) and not isinstance(value, bool) or isinstance(value, str) and INTEGER(value):
-        return str(int(value))
-    return None
+    """A whole number or its text as decimal digits, whatever its length."""
+    if isinstance(value, int) and not isinstance(value, bool):
+        return str(value)
+    found = INTEGER(value) if isinstance(value, str) else None
+    return found and (found[2] or "" if found[3] != "0" else "") + found[3]
+
+
+def _parsed(text: str):
+    return json.loads(text, parse_int=lambda n: int(n) if len(n) <= LONGEST_WHOLE else float(n))
 
 
 def classify(odds_text: str, score_text: str, bookie_id: str) -> tuple:
     """(status, opening epoch, closing epoch, six prices, two scores)."""
-    odds, score = json.loads(odds_text), json.loads(score_text)
+    odds, score = _parsed(odds_text), _parsed(score_text)
     market = ("d", "oddsdata", "back", MARKET)
     epochs = [_find(odds, *market, part, bookie_id, "0") for part in ("openingChangeTime", "changeTime")]
     prices = [_find(odds, *market, part, bookie_id, outcome) for part in ("openingOdd", "odds") for outcome in OUTCOMES]

@@ -38,15 +38,12 @@ WHERE NOT EXISTS (SELECT 1 FROM listing_html l WHERE l.url = e.url AND l.fetched
 """
 
 MATCH_IDS_SQL = """
-WITH urls AS (SELECT DISTINCT match_url FROM responses), pieces AS (
-    SELECT match_url,
-           CASE WHEN length(match_url) - length(replace(match_url, '/', '')) >= 6
-                THEN string_split(match_url, '/')[7:] ELSE [match_url] END AS tail
-    FROM urls
+WITH urls AS (
+    SELECT DISTINCT match_url, string_split(match_url, '/') AS pieces FROM responses
 )
-SELECT match_url,
-       string_split(string_split(array_to_string(tail, '/'), '-')[-1], '/')[1] AS match_id
-FROM pieces
+SELECT match_url, string_split(string_split(
+           array_to_string(pieces[least(len(pieces), 7):], '/'), '-')[-1], '/')[1] AS match_id
+FROM urls
 """
 
 CAPTURE_VOLUME_SQL = """

@@ -16,7 +16,7 @@ from longshot.functions.rounds import LEAGUE_SLUGS
 from longshot.plans import analytics, fixtures, merges, odds
 from longshot.plans.merges import current_table, job_store
 from longshot.sources import jdbc
-from longshot.sources.tables import TableStore, read_table
+from longshot.sources.tables import TableStore, materialize, read_table
 
 
 def run_publish_odds(spark: SparkSession, tables_dir: str, competition: str | None = None,
@@ -63,6 +63,23 @@ def run_publish_landed_fixtures(spark: SparkSession, tables_dir: str) -> DataFra
     return jdbc.published(spark, "fixtures_by_round", jdbc.after_merge(before, rows, keys), conn)
 
 
+def run_publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed odds and fixtures, then send only the rows that the
+    targets lack, which held the stored tables; returns the rows sent."""
+    conn, out = jdbc.configured(spark), None
+    for name, keys, prepare, upsert in (
+            ("historical_odds", schemas.ODDS_KEY, jdbc.odds_to_publish, merges.run_upsert_odds),
+            ("fixtures", schemas.FIXTURE_KEY, jdbc.fixtures_to_publish, merges.run_upsert_fixtures)):
+        before = prepare(read_table(spark, tables_dir, name))
+        rows = materialize(jdbc.changed_rows(prepare(upsert(spark, tables_dir)), before, keys))
+        jdbc.publish_keyed(rows.drop("change"), name, keys, conn)
+        sent = rows.select(F.lit(name).alias("table_name"), *[
+            F.col(c) if c in keys or c in ("season", "home_team", "away_team") else F.lit(None).cast("string").alias(c)
+            for c in ("id", "season", "round", "home_team", "away_team")], "change", "updated_at")
+        out = sent if out is None else out.unionByName(sent)
+    return out
+
+
 def publish_facts(spark: SparkSession, facts: dict[str, DataFrame]) -> DataFrame:
     """Replace each fact table in the database; returns, per table, its
     rows and whether it was published (empty tables are skipped)."""

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot import schemas
-from longshot.operators.merge import latest_per_key
+from longshot.operators.merge import among, latest_per_key
 
 URL_CONF = "spark.longshot.publish.url"
 USER_CONF = "spark.longshot.publish.user"
 PASSWORD_CONF = "spark.longshot.publish.password"
+DRIVER_CONF = "spark.longshot.publish.driver"
 
 
 @dataclass
@@ -30,6 +31,7 @@ class Connection:
     url: str
     user: str | None = None
     password: str | None = None
+    driver: str | None = None  # class of the JDBC driver, where it came with --jars or --packages
 
     def properties(self) -> dict[str, str]:
         props = {}
@@ -37,6 +39,8 @@ class Connection:
             props["user"] = self.user
         if self.password:
             props["password"] = self.password
+        if self.driver:
+            props["driver"] = self.driver
         return props
 
 
@@ -45,7 +49,7 @@ def configured(spark: SparkSession) -> Connection | None:
     url = spark.conf.get(URL_CONF, None)
     if not url:
         return None
-    return Connection(url, spark.conf.get(USER_CONF, None), spark.conf.get(PASSWORD_CONF, None))
+    return Connection(url, *(spark.conf.get(name, None) for name in (USER_CONF, PASSWORD_CONF, DRIVER_CONF)))
 
 
 def quote(name: str) -> str:
@@ -70,6 +74,9 @@ def create_statement(target: str, df: DataFrame, keys: list[str]) -> str:
 
 
 def _run_in_transaction(spark: SparkSession, conn: Connection, statements: list[str]) -> None:
+    if conn.driver:
+        # Java's driver manager doesn't see classes that Spark loaded later.
+        spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(conn.driver)
     props = spark._jvm.java.util.Properties()
     for k, v in conn.properties().items():
         props.setProperty(k, v)
@@ -87,26 +94,44 @@ def _run_in_transaction(spark: SparkSession, conn: Connection, statements: list[
         jdbc.close()
 
 
+def _through_stage(df: DataFrame, target: str, conn: Connection, statements: Callable[[str], list[str]],
+                   run: Callable[[list[str]], None] | None, write: Callable[[str], None] | None) -> None:
+    """Fill a staging table, then run what ``statements`` makes of its name in
+    one transaction. When either fails, the target is as before and the stage
+    is dropped."""
+    stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
+    run = run or (lambda sql: _run_in_transaction(df.sparkSession, conn, sql))
+    write = write or (lambda name: df.write.jdbc(conn.url, quote(name), mode="error", properties=conn.properties()))
+    try:
+        write(stage)
+        run(statements(stage))
+    except Exception:
+        run([f"DROP TABLE IF EXISTS {quote(stage)}"])
+        raise
+
+
 def publish_keyed(df: DataFrame, target: str, keys: list[str], conn: Connection | None,
-                  run: Callable[[list[str]], None] | None = None, write: Callable[[], None] | None = None) -> bool:
+                  run: Callable[[list[str]], None] | None = None, write: Callable[[str], None] | None = None) -> bool:
     """Stage ``df`` and merge it into ``target`` by ``keys``; False when
     skipped (no connection or no rows). ``write`` fills the stage and ``run``
     runs statements in one transaction; both go over JDBC by default."""
     if conn is None or df.isEmpty():
         return False
-    stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
-    run = run or (lambda statements: _run_in_transaction(df.sparkSession, conn, statements))
-    write = write or (lambda: df.write.jdbc(conn.url, stage, mode="error", properties=conn.properties()))
-    drop = f"DROP TABLE IF EXISTS {quote(stage)}"
-    try:
-        write()
-        run([create_statement(target, df, keys), merge_statement(target, stage, df.columns, keys), drop])
-    except Exception:
-        run([drop])  # the merge was rolled back, the stage was not
-        raise
+    _through_stage(df, target, conn, lambda stage: [
+        create_statement(target, df, keys), merge_statement(target, stage, df.columns, keys),
+        f"DROP TABLE IF EXISTS {quote(stage)}"], run, write)
     return True
 
 
+def changed_rows(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``source`` that ``target`` lacks, with ``change``: 'update' where
+    it has another row with the same keys, else 'insert'. NULL equals NULL."""
+    new = among(source, target.select(*source.columns), "left_anti")
+    known = target.select(*keys).distinct().withColumn("known", F.lit(True))
+    return new.join(known, keys, "left").select(
+        *source.columns, F.when(F.col("known"), "update").otherwise("insert").alias("change"))
+
+
 def published(spark: SparkSession, target: str, source: DataFrame, conn: Connection | None) -> DataFrame:
     """The target's rows; without a connection, those it would be given."""
     if conn is None:
@@ -119,12 +144,18 @@ def after_merge(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFr
     return target.join(source.select(*keys), keys, "left_anti").select(*source.columns).unionByName(source)
 
 
-def replace_table(df: DataFrame, target: str, conn: Connection | None) -> bool:
-    """Drop and recreate ``target`` with the rows of ``df``; an empty frame
-    is skipped so the old copy stays."""
+def replace_table(df: DataFrame, target: str, conn: Connection | None,
+                  run: Callable[[list[str]], None] | None = None, write: Callable[[str], None] | None = None) -> bool:
+    """Put a table with the rows of ``df`` in the place of ``target``; False
+    when skipped (no connection or no rows), so the old copy stays.
+
+    The new table is filled first. Dropping the old one and renaming the new
+    one is one transaction, so readers always find a whole table.
+    """
     if conn is None or df.isEmpty():
         return False
-    df.write.jdbc(conn.url, target, mode="overwrite", properties=conn.properties())
+    _through_stage(df, target, conn, lambda stage: [
+        f"DROP TABLE IF EXISTS {quote(target)}", f"ALTER TABLE {quote(stage)} RENAME TO {quote(target)}"], run, write)
     return True
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from longshot import schemas
 from longshot.operators import merge as M
 from longshot.operators.odds import extract_odds, usable_odds
-from longshot.plans.analytics import refresh_analytics
+from longshot.plans.analytics import refresh_analytics, refreshed_rows
 from longshot.plans.fixtures import fixture_batch
 from longshot.plans.merges import DATA_AS_OF, job_store, save_base_table, ts
 from longshot.plans.odds import payload_key
+from longshot.plans.upkeep import bring_up_to_date, note_changes, with_changes
 from longshot.sources import fixture_payloads as P
 from longshot.sources import listing as L
 from longshot.sources import responses as R
@@ -51,6 +52,10 @@ class Refresh:
         self.seed_dir = seed_dir
         self.now = now
 
+    def update_analytics(self) -> None:
+        """Compute the analytics again that noted changes touch."""
+        bring_up_to_date(self.store, self.current("historical_odds"), self.current("fixtures"))
+
     def current(self, name: str) -> DataFrame:
         if self.store.exists(name):
             return self.store.read(name, schemas.BASE_TABLES[name])
@@ -74,10 +79,12 @@ class OddsRefresh(Refresh):
         winners = materialize(winners)
         if winners.isEmpty():
             return
-        merged = M.merge(self.current("historical_odds"), winners, M.odds_spec(ts(self.now)))
-        odds = save_base_table(self.store, merged, "historical_odds")
+        stored = self.current("historical_odds")
+        if self.rebuild_analytics:
+            note_changes(self.store, "historical_odds", stored, winners, schemas.ODDS_KEY)
+        save_base_table(self.store, M.merge(stored, winners, M.odds_spec(ts(self.now))), "historical_odds")
         if self.rebuild_analytics:
-            refresh_analytics(self.store, odds, self.current("fixtures"))
+            self.update_analytics()
 
 
 class FixturesRefresh(Refresh):
@@ -85,6 +92,11 @@ class FixturesRefresh(Refresh):
 
     STARTED_WITH = "stream_started_with_fixtures"
 
+    def __init__(self, store: TableStore, seed_dir: str | None = None, now: str = DATA_AS_OF,
+                 rebuild_analytics: bool = False):
+        super().__init__(store, seed_dir, now)
+        self.rebuild_analytics = rebuild_analytics
+
     def run(self, landed: DataFrame, checkpoint: str) -> None:
         run_available(M.dedup_fixtures(landed), self, checkpoint)
 
@@ -99,8 +111,12 @@ class FixturesRefresh(Refresh):
         if not self.store.exists(self.STARTED_WITH):
             self.store.write(stored.select(*keys).distinct(), self.STARTED_WITH)
         new = winners.join(self.store.read(self.STARTED_WITH), keys, "left_anti").select(*keys)
+        if self.rebuild_analytics:
+            note_changes(self.store, "fixtures", stored, winners, keys)
         merged = M.merge(stored.join(new, keys, "left_anti"), winners, M.fixtures_spec())
         save_base_table(self.store, merged, "fixtures")
+        if self.rebuild_analytics:
+            self.update_analytics()
 
 
 class PayloadsRefresh(FixturesRefresh):
@@ -182,6 +198,19 @@ def run_landed_fixtures_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     return refresh.current("fixtures")
 
 
+def run_landed_analytics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the odds and fixture batches on tables whose analytics are built,
+    and return every row of the six analytics tables with whether it changed."""
+    store = job_store(spark, None, "landed_analytics_refresh")
+    odds = OddsRefresh(store, seed_dir=tables_dir)
+    fixtures = FixturesRefresh(store, seed_dir=tables_dir, rebuild_analytics=True)
+    before = refreshed_rows(refresh_analytics(store, odds.current("historical_odds"), odds.current("fixtures")))
+    odds.run(_landed(spark, tables_dir, "odds_updates"), store.root + "/odds-checkpoint")
+    fixtures.run(_landed(spark, tables_dir, "fixture_batch"), store.root + "/fixtures-checkpoint")
+    after = refreshed_rows(bring_up_to_date(store, odds.current("historical_odds"), odds.current("fixtures")))
+    return with_changes(before, after)
+
+
 def run_fixture_payloads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh = PayloadsRefresh(job_store(spark, None, "fixture_payloads_stream"),
                               read_table(spark, tables_dir, "team_aliases"), seed_dir=tables_dir)

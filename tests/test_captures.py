@@ -238,3 +238,19 @@ def test_page_numbers_in_any_quoting(spark):
              '<a data-class="pagination-link" data-number="9">', None]
     rows = spark.createDataFrame([(p,) for p in pages], "html string")
     assert [r[0] for r in rows.select(L._page_count("html")).collect()] == [7, 12, 1, 1]
+
+
+def test_ids_of_short_urls(spark):
+    urls = {"https://h.example/abc": "abc", "https://my-site.example/a-b": "b", "plain-x": "x", "https://h.example/": "",
+            "https://h.example/football/x/y/home-away-AbC12xYz/": "AbC12xYz", "https://h.example/a/b/c/d-e/f-g/h": "g"}
+    rows = spark.createDataFrame([(u,) for u in urls], "match_url string")
+    assert {r.match_url: r.match_id for r in R.match_ids(rows).collect()} == urls
+
+
+def test_very_long_numbers_stop_nothing():
+    digits = "7" * 5000
+    for text, goals in ((digits, digits), (f" -00{digits}", f"-{digits}"), ("-0", "0"), ("+000", "0")):
+        score = json.dumps({"d": {"homeResult": text, "awayResult": "1"}})
+        assert classify(_odds(), score, "16")[-2:] == (goals, "1")
+    number = '{"d": {"homeResult": %s, "awayResult": 1}}' % digits
+    assert classify(_odds(), number, "16")[-2:] == (None, "1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from longshot.plans import merges_sql
 from longshot.plans import publish as P
 from longshot.plans import publish_sql as Q
 from longshot.sources import jdbc
@@ -51,7 +52,7 @@ def test_publishing_statements(spark):
     rows = spark.createDataFrame([("a", 1.5)], "id string, price double")
     ran = []
     conn = jdbc.Connection("jdbc:none")
-    assert jdbc.publish_keyed(rows, "t", ["id"], conn, run=ran.append, write=lambda: None)
+    assert jdbc.publish_keyed(rows, "t", ["id"], conn, run=ran.append, write=lambda stage: None)
     create, merge, drop = ran[0]
     assert create == 'CREATE TABLE IF NOT EXISTS "t" ("id" text, "price" double precision, PRIMARY KEY ("id"))'
     assert merge.startswith('INSERT INTO "t"') and 'ON CONFLICT ("id")' in merge
@@ -63,5 +64,45 @@ def test_publishing_statements(spark):
             raise RuntimeError("merge failed")
 
     with pytest.raises(RuntimeError):
-        jdbc.publish_keyed(rows, "t", ["id"], conn, run=fail_once, write=lambda: None)
+        jdbc.publish_keyed(rows, "t", ["id"], conn, run=fail_once, write=lambda stage: None)
     assert len(ran[-1]) == 1 and ran[-1][0].startswith("DROP TABLE")
+
+
+def test_facts_are_swapped_in_one_transaction(spark):
+    """A new table is filled first; dropping and renaming go together."""
+    rows, conn = spark.createDataFrame([(1, 2)], "round int, value int"), jdbc.Connection("jdbc:none")
+    ran, filled = [], []
+    assert jdbc.replace_table(rows, "fct", conn, run=ran.append, write=filled.append)
+    assert ran == [['DROP TABLE IF EXISTS "fct"', f'ALTER TABLE "{filled[0]}" RENAME TO "fct"']]
+    assert not jdbc.replace_table(rows.limit(0), "fct", conn, run=ran.append, write=filled.append)
+
+    def full(stage):
+        filled.append(stage)
+        raise RuntimeError("the disk of the database is full")
+
+    with pytest.raises(RuntimeError):
+        jdbc.replace_table(rows, "fct", conn, run=ran.append, write=full)
+    assert len(ran) == 2 and ran[1] == [f'DROP TABLE IF EXISTS "{filled[1]}"']  # the old table is still there
+
+
+def test_only_changed_rows_are_sent(spark):
+    columns = "id string, price double, note string"
+    target = spark.createDataFrame([("a", 1.0, None), ("b", 2.0, "x"), ("c", None, "x"), ("gone", 1.0, "x")], columns)
+    source = spark.createDataFrame([("a", 1.0, None), ("b", 2.0, "X"), ("c", 3.0, "x"), ("d", None, None)], columns)
+    sent = jdbc.changed_rows(source, target, ["id"])
+    assert {(r.id, r.change) for r in sent.collect()} == {("b", "update"), ("c", "update"), ("d", "insert")}
+    after = jdbc.after_merge(target, sent.drop("change"), ["id"])
+    assert jdbc.changed_rows(source, after, ["id"]).isEmpty()
+
+
+def test_changes_lead_from_the_stored_to_the_merged_tables(spark):
+    folder = tables_dir("sf0.1")
+    sent = {(r.table_name, r.id or (r.season, r.round, r.home_team, r.away_team)): r.change
+            for r in P.run_publish_changes(spark, folder).collect()}
+    want = {}
+    for name, merged, key in (("historical_odds", merges_sql.UPSERT_ODDS_SQL, lambda r: r[0]),
+                              ("fixtures", merges_sql.UPSERT_FIXTURES_SQL, lambda r: (r[8], r[1], r[3], r[6]))):
+        before = {key(r): r for r in duck(folder, f"SELECT * FROM {name}")}
+        want |= {(name, key(r)): "update" if key(r) in before else "insert"
+                 for r in duck(folder, merged) if before.get(key(r)) != r}
+    assert sent == want and "insert" in want.values() and "update" in want.values()
