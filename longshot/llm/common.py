@@ -31,6 +31,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _is_stored(docs: DataFrame) -> bool:
+    """True for a table read from files that is at most filtered and projected."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and bool(docs.inputFiles())
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """(row, doc): every row as a struct, with a number that stays the same
+    however often the rows are read.
+
+    Rows of a stored table are numbered by their places in its files. Those of
+    anything else are written first.
+    """
+    if not _is_stored(docs):
+        docs = written(docs, "numbered")
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("index"))
+    # As many as the driver lists anyway to plan the scan.
+    names = sorted(r.file for r in rows.select("file").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(n, i << 40) for i, n in enumerate(names)], "file string, first long")
+    return rows.join(F.broadcast(files), "file").select((F.col("first") + F.col("index")).alias("row"), "doc")
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner join to a table with one row per key and ``n``, how many of
     ``rows`` have that key.

@@ -10,8 +10,8 @@ are reported as well; long keys are, wherever they stand.
 
 Contexts are learned from long values with digits. Once they are known, a
 second pass takes whatever stands in them, also short values, values without
-digits and numbers in groups, if most values of the context look like
-identifiers: "call me" precedes phone numbers, but more often plain words.
+digits and numbers in groups, if identifiers follow the context most of the
+time: "call me" precedes phone numbers, but more often plain words.
 
 Everything runs in Spark expressions, and only short mentions take part in the
 rounds.
@@ -19,13 +19,10 @@ rounds.
 
 from __future__ import annotations
 
-import re
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.llm.common import written
+from longshot.llm.common import with_row_numbers, written
 from longshot.sources.tables import materialize, read_table
 
 # Where a match can only begin at the start of a run of characters, the
@@ -49,6 +46,12 @@ MENTION = r"(?<![^\s\"'()\[\]{}<>|,;])(?=[^\s\"'()\[\]{}<>|,;0-9]*+[0-9])[^\s\"'
 # Long runs of hexadecimal digits are keys whatever stands around them.
 KEY = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 CONTEXT_CHARS = 48
+# A context is the two words before a value.
+CONTEXT = r"(\S+)\s+(\S+)[\s\"'(\[{<]*$"
+# A word after a context that an identifier may begin with: a long one with a
+# digit, an address, a dialling code or a group of four.
+LIKELY = r"(?=.*[0-9]).{8,}|@|^\+[0-9]|^\W*(?=[A-Za-z]*[0-9])[0-9A-Za-z]{4}\W*$"
+MOST_WORDS = 2**31 - 1
 # What may stand between a context and its value: white space, brackets and
 # quotes, but not an empty pair of quotes.
 OPENING = r"""(?:[\s(\[{<]|"(?!")|'(?!'))*+(?<=[\s"'()\[\]{}<>|,;])"""
@@ -60,12 +63,13 @@ VALUE = (r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
          r"|(?=[^\s\"'()\[\]{}<>|,;]*?[\p{L}\p{N}])[^\s\"'()\[\]{}<>|,;]++)")
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """All matches with their places: array<struct<start, end, value, before>>.
 
     ``before`` is the end of the text between a match and the one before it.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(
         v.alias("value"), F.length(g).alias("gap"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before")))
@@ -140,39 +144,74 @@ def telling_contexts(mentions: DataFrame, rounds: int = 3, least_score: float =
     return contexts.filter((F.col("score") >= least_score) & (F.col("n") >= least_values)).select("context", "score")
 
 
-def _any_of(words: list[str]) -> str:
-    """A pattern for the longest of the words that matches. Words share their
-    beginnings in it, so its time hardly depends on their number."""
-    parts = [re.sub(r"\W", lambda c: rf"\x{{{ord(c[0]):x}}}", first) + _any_of([w[1:] for w in same]) if first else ""
-             for first, same in groupby(sorted(words, reverse=True), lambda w: w[:1])]
-    return parts[0] if len(parts) == 1 else f"(?:{'|'.join(parts)})"
+def _windows(rows: DataFrame) -> DataFrame:
+    """(row, first, second, next): every three words in a row of every text,
+    the last of which may be missing."""
+    words = F.split(F.lower("text"), r"\s+")
+    return rows.select("row", F.inline(F.arrays_zip(
+        words.alias("first"), F.slice(words, 2, MOST_WORDS).alias("second"), F.slice(words, 3, MOST_WORDS).alias("next"))))
+
+
+def trusted_contexts(rows: DataFrame, telling: DataFrame, least_share: float = 0.5) -> DataFrame:
+    """The telling contexts that identifiers follow most of the time.
+
+    Everything that follows a context counts, each time it does, so that a
+    common phrase with a few identifiers behind it is left alone.
+    """
+    following = _windows(rows).join(telling.select("first", "second"), ["first", "second"])
+    share = F.avg(F.coalesce(F.col("next").rlike(LIKELY), F.lit(False)).cast("int"))
+    return following.groupBy("first", "second").agg(share.alias("share")).filter(F.col("share") >= least_share).drop("share")
 
 
-def values_in_contexts(texts: DataFrame, contexts: list[str], least_share: float = 0.5) -> DataFrame:
-    """(at, start, end): all values that stand in the given contexts.
+def values_in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(row, start, end): all values that stand in the given contexts.
 
-    ``texts`` has the columns at, text and base. Contexts count if at least
-    ``least_share`` of their distinct values are known or long with a digit.
+    A join finds the contexts of each text. Only those are then looked for in
+    it, so the time doesn't depend on how many there are in all.
     """
-    # A single word is a context only at the start or right after a mention.
-    single = [c for c in contexts if not re.search(r"\s", c)]
-    double = [c for c in contexts if re.search(r"\s", c)]
-    before = "|".join([rf"(?:\G|(?<!\S))(?iu:(?>{_any_of(double)}))"] * bool(double)
-                      + [rf"\G\s*+(?iu:(?>{_any_of(single)}))"] * bool(single))
-    lead = f"(?:{before}){OPENING}"
-    hinted = texts.filter(F.col("text").rlike(f"(?iu){_any_of(contexts)}"))
-    matches = hinted.select("at", "base", F.explode(_matches(F.col("text"), f"{lead}{VALUE}|{MENTION}")).alias("m"))
-    opening = F.regexp_extract("m.value", f"^{lead}", 0)
-    values = (matches.select("at", "base", "m.*", opening.alias("opening")).filter("opening != ''")
-              .select("at", "base", (F.col("start") + F.length("opening")).alias("start"), "end",
-                      F.lower(F.substr("value", F.length("opening") + 1)).alias("value"),
-                      F.lower(F.regexp_extract("opening", rf"^\s*+({before})", 1)).alias("context"))
-              .withColumn("known", _overlaps(F.col("base"), F.struct("start", "end"))))
-    values = written(values.drop("base"), "values")
-    likely = F.col("known") | (F.length("value") >= 8) & F.col("value").rlike("[0-9]")
-    trusted = (values.groupBy("context", "value").agg(F.max(likely.cast("int")).alias("likely"))
-               .groupBy("context").agg(F.avg("likely").alias("share")).filter(F.col("share") >= least_share))
-    return values.filter("not known").join(trusted, "context", "left_semi").select("at", "start", "end")
+    quoted = lambda c: F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    held = (_windows(rows).join(contexts, ["first", "second"]).groupBy("row").agg(F.array_join(F.collect_set(
+        F.concat(quoted(F.col("first")), F.lit(r"\s+"), quoted(F.col("second")))), "|").alias("contexts")))
+    lead = F.concat(F.lit(r"(?<!\S)(?iu:(?:"), F.col("contexts"), F.lit("))" + OPENING))
+    matches = rows.join(held, "row").select("row", lead.alias("lead"), F.explode(
+        _matches(F.col("text"), F.concat(lead, F.lit(VALUE)))).alias("m"))
+    start = F.col("m.start") + F.length(F.regexp_substr("m.value", F.concat(F.lit("^"), F.col("lead"))))
+    return matches.select("row", start.alias("start"), F.col("m.end").alias("end"))
+
+
+def _spans(keyed: DataFrame) -> DataFrame:
+    """(row, base, spans) of numbered documents."""
+    rows = keyed.select("row", F.coalesce("doc.text", F.lit("")).alias("text"))
+    scanned = written(rows.select("row", _base_spans(F.col("text")).alias("base"),
+                                  _matches(F.col("text"), MENTION).alias("mentions")), "mentions")
+    word = lambda i: F.regexp_extract(F.lower("m.before"), CONTEXT, i)
+    mentions = (scanned.select("row", "base", F.explode("mentions").alias("m"))
+                .select("row", "base", "m.start", "m.end", F.lower("m.value").alias("value"), word(1).alias("first"),
+                        word(2).alias("second"), _overlaps(F.col("base"), F.col("m")).alias("known"))
+                .withColumn("key", F.col("value").rlike(KEY)))
+    keys = mentions.filter("key").select("row", "start", F.explode(_matches(F.col("value"), KEY)).alias("m")).select(
+        "row", (F.col("start") + F.col("m.start")).alias("start"), (F.col("start") + F.col("m.end")).alias("end"))
+
+    context = F.struct("first", "second").alias("context")
+    telling = telling_contexts(mentions.filter("second != ''").select(
+        context, "value", (F.col("known") | F.col("key")).alias("seed")))
+    trusted = written(trusted_contexts(rows, materialize(telling.select("context.*"))), "contexts")
+    told = mentions.filter("not key").join(trusted, ["first", "second"]).select("row", "start", "end")
+    found = keys.unionByName(told).withColumn("whole", F.lit(False)).unionByName(
+        values_in_contexts(rows, trusted).withColumn("whole", F.lit(True)))
+    found = found.groupBy("row").agg(F.collect_list(F.struct("start", "end", "whole")).alias("found"))
+    return scanned.select("row", "base").join(found, "row", "left").select(
+        "row", "base", F.concat("base", _besides(F.col("base"), F.col("found"))).alias("spans"))
+
+
+def _besides(base: Column, found: Column) -> Column:
+    """The found spans that overlap neither the base nor each other; whole
+    values take the place of the runs and keys inside them."""
+    free = F.filter(F.coalesce(found, F.array()), lambda s: ~_overlaps(base, s))
+    whole = F.filter(free, lambda s: s["whole"])
+    more = F.concat(whole, F.filter(free, lambda s: ~s["whole"] & ~_overlaps(whole, s)))
+    return F.array_sort(F.array_distinct(F.transform(more, lambda s: F.struct(
+        F.lit(KINDS.index(FOUND)).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
@@ -184,54 +223,20 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     and the keys and identifiers found by context, none of which overlaps it.
 
     A null text counts as empty and has no spans. Repeated rows, null ids and
-    further columns pass through.
+    further columns pass through, but for columns named base or spans.
     """
-    return _marked(docs).select("row.*", "base", "spans")
-
-
-def _marked(docs: DataFrame) -> DataFrame:
-    """(row, text, base, spans): what ``find_identifiers`` returns, its further
-    columns as a struct, with the text."""
-    kept = [c for c in docs.columns if c != "text"]
-    text = F.coalesce("text", F.lit(""))
-    context = F.regexp_extract(F.lower("m.before"), r"(\S+\s+\S+|\S+)[\s\"'(\[{<]*$", 1)
-    scanned = written(docs.select(
-        F.struct(*kept).alias("row"), "text", F.monotonically_increasing_id().alias("at"),
-        _base_spans(text).alias("base"), _matches(text, MENTION).alias("mentions")), "mentions")
-
-    mentions = (scanned.select("at", "base", F.explode("mentions").alias("m"))
-                .select("at", "base", "m.start", "m.end", F.lower("m.value").alias("value"), context.alias("context"),
-                        _overlaps(F.col("base"), F.col("m")).alias("known"))
-                .withColumn("key", F.col("value").rlike(KEY)).withColumn("seed", F.col("known") | F.col("key")))
-    keys = (mentions.filter("key").select("at", "base", "start", F.explode(_matches(F.col("value"), KEY)).alias("m"))
-            .select("at", "base", (F.col("start") + F.col("m.start")).alias("start"),
-                    (F.col("start") + F.col("m.end")).alias("end"))
-            .filter(~_overlaps(F.col("base"), F.struct("start", "end"))).drop("base"))
-    telling = materialize(telling_contexts(mentions.select("context", "value", "seed").filter("context != ''")))
-    told = mentions.filter("not key and not known").join(telling, "context").select("at", "start", "end")
-    found = keys.unionByName(told).withColumn("whole", F.lit(False))
-    # Few contexts are telling, as each needs many identifiers of its own.
-    contexts = [r.context for r in telling.select("context").collect()]
-    if contexts:
-        found = found.unionByName(values_in_contexts(scanned.select("at", "text", "base"), contexts)
-                                  .withColumn("whole", F.lit(True)))
-    found = found.groupBy("at").agg(F.collect_list(F.struct("start", "end", "whole")).alias("found"))
-    # Whole values take the place of the runs and keys inside them.
-    whole = F.filter("found", lambda s: s["whole"])
-    more = F.concat(whole, F.filter("found", lambda s: ~s["whole"] & ~_overlaps(whole, s)))
-    more = F.sort_array(F.transform(more, lambda s: F.struct(
-        F.lit(KINDS.index(FOUND)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
-    return (scanned.drop("mentions").join(found, "at", "left")
-            .select("row", "text", "base", F.when(F.col("found").isNull(), F.col("base"))
-                    .otherwise(F.concat("base", more)).alias("spans")))
+    keyed = with_row_numbers(docs)
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "base", "spans")]
+    return keyed.select("row", *([F.struct(*kept).alias("rest")] if kept else [])).join(_spans(keyed), "row").select(
+        *(["rest.*"] if kept else []), "base", "spans")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in
     ``[email]``; a null text stays null, and all columns keep their places."""
-    # A struct needs a column, also when a table holds texts alone.
-    marked = _marked(docs.select("*", F.lit(True).alias("_row")))
-    text, labels = F.col("text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
+    keyed = with_row_numbers(docs)
+    hidden = _spans(keyed).select("row", "spans").filter(F.size("spans") > 0)
+    text, labels = F.col("doc.text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
     # Overlapping spans are replaced once, under the kind of the first.
     spans = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
@@ -245,7 +250,9 @@ def redact(docs: DataFrame) -> DataFrame:
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate(spans, first, cut, lambda d: F.concat(
         F.array_join(d["parts"], ""), F.substr(text, d["at"] + 1)))
-    return marked.select("row.*", F.when(F.size("spans") == 0, text).otherwise(clean).alias("text")).select(*docs.columns)
+    return keyed.join(hidden, "row", "left").select(*[
+        F.when(F.col("spans").isNull(), text).otherwise(clean).alias(c) if c == "text" else F.col("doc")[c].alias(c)
+        for c in docs.columns])
 
 
 def run_document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ tables with odd rows. All texts and identifiers are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 
@@ -296,6 +297,48 @@ def test_telling_contexts_hold_values_of_any_form(spark):
     assert all(clean[i] == texts[i] for i in range(29, len(texts)))
 
 
+def test_common_phrases_stay(spark):
+    """Addresses after a phrase that plain words follow more often."""
+    texts = [f"{prose(i, 9)} and or a{i}x@mail{i}.example {prose(i, 5)}" for i in range(12)]
+    texts += [f"{prose(i, 9)} and or {w}" for i in range(3) for w in [*WORDS, "2024-2025", "season-2026"]]
+    clean = identifiers.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all((r.text == texts[r.doc_id]) == (r.doc_id >= 12) for r in clean)
+
+
+def test_columns_with_names_of_our_own_come_back(spark):
+    rows = spark.createDataFrame([("a@b.example", 5, "x", "y", 7)], "text string, _row int, base string, spans string, row int")
+    assert [tuple(r) for r in identifiers.redact(rows).collect()] == [("[email]", 5, "x", "y", 7)]
+    assert identifiers.find_identifiers(rows).columns == ["_row", "row", "base", "spans"]
+    assert identifiers.redact(rows.select("text")).first().text == "[email]"
+
+
+# The fixed patterns as they read without possessive repeats and look-behinds.
+PLAIN_PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                  "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
+                  "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def _valid(kind: str, value: str) -> bool:
+    digits = re.sub("[^0-9]", "", value)
+    if kind == "ip":
+        return all(int(part) <= 255 for part in value.split("."))
+    if kind == "card":
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    stored = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet"))
+    texts = [r.text for r in stored.select("text").distinct().collect()]
+    found = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        text = texts[r.doc_id] or ""
+        want = [(identifiers.KINDS.index(kind), *m.span()) for kind, pattern in PLAIN_PATTERNS.items()
+                for m in re.finditer(pattern, text) if _valid(kind, m[0])]
+        assert [tuple(s) for s in r.base] == want
+
+
 def test_quality(spark, docs, empty):
     rows = [(i, prose(i, 40) if i % 2 else "### ".join(prose(i, 40).upper().split())) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
@@ -333,3 +376,15 @@ def test_plain_words_are_encoded_as_in_their_text():
     cache.prepare(words)
     ids = np.frombuffer(b"".join(cache[w] for w in words), "<u4").tolist()
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    stored = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, folder)
+    assert 0 < pieces.select("doc_id").distinct().count() <= stored.count()
+    good = corpus_pipeline.keep_good_texts(spark, stored, folder)
+    assert good.columns == stored.columns and 0 < good.count() < stored.count()
+    for name in ("documents", "labels"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / name))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
