@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.llm.common import tokenizer_file, written
+from longshot.llm.common import tokenizer_file, with_row_numbers, written
 from longshot.llm.identifiers import redact
 from longshot.llm.near_duplicates import near_duplicates
 from longshot.llm.packing import pack
@@ -20,7 +20,10 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null and empty texts are scored like any other.
+    """
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.filter(quality_score(model)("text") >= LEAST_QUALITY)
 
@@ -28,23 +31,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near copies: that with the smallest id.
 
-    Rows are told apart by a number, as ids may be repeated or null.
+    Rows are told apart by their place in the table, as ids may be repeated or
+    null. Null and empty texts are no copies of anything and stay.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = written(near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row"), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = with_row_numbers(docs)
+    groups = written(near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = groups.select("row").join(kept, "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def hide_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The same documents with personal data replaced by its kind."""
+    """The same documents with personal data replaced by its kind. A null text
+    stays null."""
     return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of sequences of 4096 tokens that mix all sources."""
+    """Pieces of sequences of 4096 tokens that mix all sources. A null or empty
+    text is one token, the end of its document."""
     return pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
