@@ -19,6 +19,8 @@ rounds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ KINDS = [*PATTERNS, FOUND]
 
 # A mention is a run of eight or more characters with a digit in it, between
 # white space, quotes or brackets.
-MENTION = r"(?<![^\s\"'()\[\]{}<>|,;])(?=[^\s\"'()\[\]{}<>|,;0-9]*+[0-9])[^\s\"'()\[\]{}<>|,;]{8,}+"
+RUN = r"[^\s\"'()\[\]{}<>|,;]{8,}+"
 # Long runs of hexadecimal digits are keys whatever stands around them.
 KEY = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 CONTEXT_CHARS = 48
@@ -63,25 +65,30 @@ VALUE = (r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
          r"|(?=[^\s\"'()\[\]{}<>|,;]*?[\p{L}\p{N}])[^\s\"'()\[\]{}<>|,;]++)")
 
 
-def _matches(text: Column, pattern: str | Column) -> Column:
+def _matches(text: Column, pattern: str | Column, kept: Callable[[Column], Column] | None = None) -> Column:
     """All matches with their places: array<struct<start, end, value, before>>.
 
-    ``before`` is the end of the text between a match and the one before it.
+    ``before`` is the end of the text before a match. ``kept`` picks matches by
+    their value; one cheap pattern and a test are faster than a fine pattern.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(
-        v.alias("value"), F.length(g).alias("gap"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before")))
+    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
     empty = "array<struct<start:int,end:int,value:string,before:string>>"
 
     def place(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
+        start = done["at"] + F.length(m["gap"])
         end = start + F.length(m["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), m["value"].alias("value"), m["before"].alias("before")))).alias("spans"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("spans"))
+        # Two values and the gaps beside them hold two words at least.
+        before = F.right(F.concat(done["value_2"], done["gap"], done["value"], m["gap"]), F.lit(CONTEXT_CHARS))
+        spans = F.concat(done["spans"], F.array(F.struct(
+            start.alias("start"), end.alias("end"), m["value"].alias("value"), before.alias("before"))))
+        return F.struct(end.alias("at"), done["value"].alias("value_2"), m["gap"].alias("gap"), m["value"].alias("value"),
+                        (F.when(kept(m["value"]), spans).otherwise(done["spans"]) if kept else spans).alias("spans"))
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("value_2"), F.lit("").alias("gap"), F.lit("").alias("value"),
+                     F.array().cast(empty).alias("spans"))
     return F.when(F.size(values) == 0, F.array().cast(empty)).otherwise(
         F.aggregate(pairs, first, place, lambda done: done["spans"]))
 
@@ -144,12 +151,16 @@ def telling_contexts(mentions: DataFrame, rounds: int = 3, least_score: float =
     return contexts.filter((F.col("score") >= least_score) & (F.col("n") >= least_values)).select("context", "score")
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """(row, first, second, next): every three words in a row of every text,
-    the last of which may be missing."""
-    words = F.split(F.lower("text"), r"\s+")
-    return rows.select("row", F.inline(F.arrays_zip(
-        words.alias("first"), F.slice(words, 2, MOST_WORDS).alias("second"), F.slice(words, 3, MOST_WORDS).alias("next"))))
+def _in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(row, first, second, next): each time that a text has the two words of a
+    context, with the word that follows. ``contexts`` is a stored table."""
+    words = rows.select("row", F.split(F.lower("text"), r"\s+").alias("words"))
+    windows = words.select("row", F.inline(F.arrays_zip(
+        F.col("words").alias("a"), F.slice("words", 2, MOST_WORDS).alias("b"), F.slice("words", 3, MOST_WORDS).alias("next"))))
+    # Numbers are looked up faster than words.
+    return windows.withColumn("key", F.xxhash64("a", "b")).join(
+        contexts.select("first", "second", F.xxhash64("first", "second").alias("key")), "key").filter(
+        "a = first and b = second").select("row", "first", "second", "next")
 
 
 def trusted_contexts(rows: DataFrame, telling: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -158,9 +169,9 @@ def trusted_contexts(rows: DataFrame, telling: DataFrame, least_share: float = 0
     Everything that follows a context counts, each time it does, so that a
     common phrase with a few identifiers behind it is left alone.
     """
-    following = _windows(rows).join(telling.select("first", "second"), ["first", "second"])
     share = F.avg(F.coalesce(F.col("next").rlike(LIKELY), F.lit(False)).cast("int"))
-    return following.groupBy("first", "second").agg(share.alias("share")).filter(F.col("share") >= least_share).drop("share")
+    return (_in_contexts(rows, telling).groupBy("first", "second").agg(share.alias("share"))
+            .filter(F.col("share") >= least_share).drop("share"))
 
 
 def values_in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -170,7 +181,7 @@ def values_in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
     it, so the time doesn't depend on how many there are in all.
     """
     quoted = lambda c: F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    held = (_windows(rows).join(contexts, ["first", "second"]).groupBy("row").agg(F.array_join(F.collect_set(
+    held = (_in_contexts(rows, contexts).groupBy("row").agg(F.array_join(F.collect_set(
         F.concat(quoted(F.col("first")), F.lit(r"\s+"), quoted(F.col("second")))), "|").alias("contexts")))
     lead = F.concat(F.lit(r"(?<!\S)(?iu:(?:"), F.col("contexts"), F.lit("))" + OPENING))
     matches = rows.join(held, "row").select("row", lead.alias("lead"), F.explode(
@@ -183,7 +194,7 @@ def _spans(keyed: DataFrame) -> DataFrame:
     """(row, base, spans) of numbered documents."""
     rows = keyed.select("row", F.coalesce("doc.text", F.lit("")).alias("text"))
     scanned = written(rows.select("row", _base_spans(F.col("text")).alias("base"),
-                                  _matches(F.col("text"), MENTION).alias("mentions")), "mentions")
+                                  _matches(F.col("text"), RUN, lambda v: v.rlike("[0-9]")).alias("mentions")), "mentions")
     word = lambda i: F.regexp_extract(F.lower("m.before"), CONTEXT, i)
     mentions = (scanned.select("row", "base", F.explode("mentions").alias("m"))
                 .select("row", "base", "m.start", "m.end", F.lower("m.value").alias("value"), word(1).alias("first"),
@@ -195,7 +206,7 @@ def _spans(keyed: DataFrame) -> DataFrame:
     context = F.struct("first", "second").alias("context")
     telling = telling_contexts(mentions.filter("second != ''").select(
         context, "value", (F.col("known") | F.col("key")).alias("seed")))
-    trusted = written(trusted_contexts(rows, materialize(telling.select("context.*"))), "contexts")
+    trusted = written(trusted_contexts(rows, written(telling.select("context.*"), "telling")), "contexts")
     told = mentions.filter("not key").join(trusted, ["first", "second"]).select("row", "start", "end")
     found = keys.unionByName(told).withColumn("whole", F.lit(False)).unionByName(
         values_in_contexts(rows, trusted).withColumn("whole", F.lit(True)))
