@@ -132,13 +132,17 @@ def _overlaps(spans: Column, m: Column) -> Column:
 
 
 def telling_contexts(mentions: DataFrame, rounds: int = 3, least_score: float = 0.8,
-                     least_values: int = 5) -> DataFrame:
+                     least_values: int = 5, least_support: float = 0.001) -> DataFrame:
     """Contexts whose values are identifiers: (context, score).
 
     ``mentions`` has the columns context, value and seed. A context's score is
     the mean of its distinct values' scores, counting two unknown values more,
     so a context needs some evidence; a seed scores 1, any other value as much
     as its best context in the round before.
+
+    A context also needs ``least_support`` of all distinct pairs of context and
+    value. In a large corpus every common phrase has some identifiers behind it
+    by chance. It leaves 1,000 contexts at most, whatever the corpus.
     """
     edges = materialize(mentions.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
     score = (F.sum("score") / (F.count("*") + 2)).alias("score")
@@ -148,18 +152,19 @@ def telling_contexts(mentions: DataFrame, rounds: int = 3, least_score: float =
             F.greatest(F.max("seed"), F.max("score")).alias("score"))
         contexts = materialize(edges.select("context", "value").join(values, "value").groupBy("context").agg(
             score, F.count("*").alias("n")))
-    return contexts.filter((F.col("score") >= least_score) & (F.col("n") >= least_values)).select("context", "score")
+    least = max(least_values, least_support * edges.count())
+    return contexts.filter((F.col("score") >= least_score) & (F.col("n") >= least)).select("context", "score")
 
 
 def _in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
     """(row, first, second, next): each time that a text has the two words of a
-    context, with the word that follows. ``contexts`` is a stored table."""
+    context, with the word that follows. ``contexts`` are 1,000 at most."""
     words = rows.select("row", F.split(F.lower("text"), r"\s+").alias("words"))
     windows = words.select("row", F.inline(F.arrays_zip(
         F.col("words").alias("a"), F.slice("words", 2, MOST_WORDS).alias("b"), F.slice("words", 3, MOST_WORDS).alias("next"))))
     # Numbers are looked up faster than words.
     return windows.withColumn("key", F.xxhash64("a", "b")).join(
-        contexts.select("first", "second", F.xxhash64("first", "second").alias("key")), "key").filter(
+        F.broadcast(contexts.select("first", "second", F.xxhash64("first", "second").alias("key"))), "key").filter(
         "a = first and b = second").select("row", "first", "second", "next")
 
 
@@ -181,8 +186,9 @@ def values_in_contexts(rows: DataFrame, contexts: DataFrame) -> DataFrame:
     it, so the time doesn't depend on how many there are in all.
     """
     quoted = lambda c: F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    held = (_in_contexts(rows, contexts).groupBy("row").agg(F.array_join(F.collect_set(
-        F.concat(quoted(F.col("first")), F.lit(r"\s+"), quoted(F.col("second")))), "|").alias("contexts")))
+    # Once its size is known, Spark sends a small table to the texts.
+    held = written(_in_contexts(rows, contexts).groupBy("row").agg(F.array_join(F.collect_set(
+        F.concat(quoted(F.col("first")), F.lit(r"\s+"), quoted(F.col("second")))), "|").alias("contexts")), "held")
     lead = F.concat(F.lit(r"(?<!\S)(?iu:(?:"), F.col("contexts"), F.lit("))" + OPENING))
     matches = rows.join(held, "row").select("row", lead.alias("lead"), F.explode(
         _matches(F.col("text"), F.concat(lead, F.lit(VALUE)))).alias("m"))
@@ -246,7 +252,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in
     ``[email]``; a null text stays null, and all columns keep their places."""
     keyed = with_row_numbers(docs)
-    hidden = _spans(keyed).select("row", "spans").filter(F.size("spans") > 0)
+    hidden = written(_spans(keyed).select("row", "spans").filter(F.size("spans") > 0), "spans")
     text, labels = F.col("doc.text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
     # Overlapping spans are replaced once, under the kind of the first.
     spans = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))

@@ -181,8 +181,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     clusters = components(keys.join(first, "key").filter("doc_id > first").select("doc_id", "first"))
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (clusters.join(sizes, "component")
-               .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks"))
+    # Once its size is known, Spark sends a small table to the texts.
+    members = written(clusters.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks"), "members")
     sets = (texts.join(members, "doc_id").select("cluster", "doc_id", "blocks", "text")
             .mapInArrow(lambda b: set_batches(b, words), "cluster long, doc_id long, blocks int, shingles binary"))
     # Every pair of a large cluster's blocks is a task of its own.
