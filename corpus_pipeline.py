@@ -39,7 +39,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
         F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
-    copies = groups.select("row").join(kept, "row", "left_anti")
+    copies = written(groups.select("row").join(kept, "row", "left_anti"), "copies")
     return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
