@@ -45,9 +45,7 @@ def odds_batch(links: DataFrame, responses: DataFrame | None, key: bytes, keep_d
                decoded: DataFrame | None = None) -> DataFrame:
     """Typed odds rows of every paired match page that has a link; already
     decoded payloads may be passed instead of raw responses."""
-    if decoded is None:
-        decoded = R.decode_payloads(responses, key)
-    paired = R.pair_payloads(decoded)
+    paired = R.pair_responses(responses, key) if decoded is None else R.pair_payloads(decoded)
     best = L.latest_links(links).select(F.col("url").alias("match_url"), "competition", "season",
                                         "home_team", "away_team")
     return extract_odds(paired.join(best, on="match_url", how="inner"), bookie_id, bookie_name,
@@ -133,7 +131,7 @@ def run_decode_payloads_lenient(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_pair_match_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.pair_payloads(R.decode_payloads(_responses(spark, tables_dir), payload_key(spark)))
+    return R.pair_responses(_responses(spark, tables_dir), payload_key(spark))
 
 
 def run_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

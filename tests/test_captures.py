@@ -254,3 +254,11 @@ def test_very_long_numbers_stop_nothing():
         assert classify(_odds(), score, "16")[-2:] == (goals, "1")
     number = '{"d": {"homeResult": %s, "awayResult": 1}}' % digits
     assert classify(_odds(), number, "16")[-2:] == (None, "1")
+
+
+def test_pairing_carries_no_texts_through_aggregates(spark):
+    responses, key = read_table(spark, tables_dir("odd"), "responses"), J.payload_key(spark)
+    paired = R.pair_responses(responses, key)
+    assert rows_of(paired) == rows_of(R.complete_pairs(R.latest_payloads(R.decode_payloads(responses, key))))
+    plan = paired._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
