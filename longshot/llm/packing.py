@@ -239,11 +239,14 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     in exactly one piece, and only the last sequence may be shorter than
     ``window``. ``weights`` gives sources their share of each window; without
     it, shares follow the sources' tokens, so that no source runs dry early.
-    Sources without a weight get the smallest one given.
+    Sources without a weight get the smallest one given. A weight must be above
+    zero, as every document is packed.
 
     A null or empty text is its end token alone; a null source is a source of
     its own; repeated rows are packed each; other columns are ignored.
     """
+    if weights and not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError(f"weights of sources must be above zero and finite: {weights}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     encoded = written(texts.mapInArrow(lambda b: encode_batches(b, tokenizer_path, end_id), ENCODED_SCHEMA),

@@ -77,6 +77,12 @@ def test_packing(docs, empty):
     assert packing.pack(empty, path).collect() == []
 
 
+@pytest.mark.parametrize("weight", [0, -1, float("nan")])
+def test_packing_refuses_useless_weights(empty, weight):
+    with pytest.raises(ValueError, match="above zero"):
+        packing.pack(empty, tokenizer_file("word_bpe_49k.json"), weights={"s0": 1, "s1": weight})
+
+
 def test_queues_hold_their_shares():
     queues = packing.Queues.of([10_000, 5000, 5000], [2, 1, 1], window=400, least_packet=64)
     owner = np.full(20_000, -1)
