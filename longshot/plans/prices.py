@@ -21,6 +21,12 @@ NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 SEQ_SPAN = 1_000_000
 
 
+def quoted_price(outcome: str) -> Column:
+    """The price of an outcome in the variant ``quoted``; NULL if it is no number."""
+    text = F.try_variant_get("quoted", f"$['{outcome}']", "string")
+    return F.when(text.rlike(NUMBER), F.trim(text).try_cast("double").cast("float"))
+
+
 def price_readings(responses: DataFrame, key: bytes) -> DataFrame:
     """The 1X2 prices of every bookmaker in every captured odds payload:
     (match_url, bookie_id, seq, captured_at, home_win, draw, away_win)."""
@@ -34,12 +40,8 @@ def price_readings(responses: DataFrame, key: bytes) -> DataFrame:
     rows = with_plaintext(captured, "body", key).select(
         "match_url", "seq", "captured_at", F.explode_outer(books).alias("bookie_id", "quoted"))
 
-    def price(outcome: str) -> Column:
-        text = F.try_variant_get("quoted", f"$['{outcome}']", "string")
-        return F.when(text.rlike(NUMBER), F.trim(text).try_cast("double").cast("float"))
-
     return rows.where(F.schema_of_variant("quoted").startswith("OBJECT")).select(
-        "match_url", "bookie_id", "seq", "captured_at", *[price(o).alias(p) for o, p in zip(OUTCOMES, PRICES)])
+        "match_url", "bookie_id", "seq", "captured_at", *[quoted_price(o).alias(p) for o, p in zip(OUTCOMES, PRICES)])
 
 
 def price_history(readings: DataFrame, span: int = SEQ_SPAN) -> DataFrame:

@@ -20,8 +20,9 @@ SHARES = ["home", "draw", "away"]
 RATINGS = "competition string, season string, club string, matches long, result_rating double, price_rating double"
 
 
-def fit_strengths(home: np.ndarray, away: np.ndarray, shares: np.ndarray, clubs: int) -> np.ndarray:
-    """Strengths of clubs 0..n-1 from pairings and how their outcomes divide.
+def fit_chances(home: np.ndarray, away: np.ndarray, shares: np.ndarray, clubs: int) -> np.ndarray:
+    """Strengths of clubs 0..n-1 from pairings and how their outcomes divide,
+    followed by the home advantage and the draw parameter.
 
     With x = advantage + s(home) - s(away), the outcomes have chances in
     proportion to exp(x), exp(draw) and exp(-x). The likelihood, less half the
@@ -49,7 +50,12 @@ def fit_strengths(home: np.ndarray, away: np.ndarray, shares: np.ndarray, clubs:
         parameters += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-12:
             break
-    return parameters[:clubs]
+    return parameters
+
+
+def fit_strengths(home: np.ndarray, away: np.ndarray, shares: np.ndarray, clubs: int) -> np.ndarray:
+    """The strengths alone."""
+    return fit_chances(home, away, shares, clubs)[:clubs]
 
 
 def _rate(rows: pd.DataFrame) -> pd.DataFrame:
@@ -66,29 +72,34 @@ def _rate(rows: pd.DataFrame) -> pd.DataFrame:
                          "price_rating": both["price_rating"]})
 
 
-def club_strengths(fixtures: DataFrame, odds: DataFrame) -> DataFrame:
-    """Strengths of every club of a season by results and by opening prices.
-
-    Ratings are exp(strength): 1 is average, and all of a season multiply to 1.
-    A club without results, or without prices, has no rating there.
-    """
+def _shares(rows: DataFrame, kind: str, weights: list[Column]) -> DataFrame:
+    """How the outcomes of each pairing divide. Matches of one pairing have
+    equal chances, so their shares add up."""
     pairing = [*SEASON, "home_team", "away_team"]
+    return (rows.select(*pairing, *[w.cast("double").alias(s) for w, s in zip(weights, SHARES)])
+            .groupBy(*pairing).agg(*[F.sum(s).alias(s) for s in SHARES], F.count("*").alias("n"))
+            .withColumn("kind", F.lit(kind)))
 
-    def shares(rows: DataFrame, kind: str, weights: list[Column]) -> DataFrame:
-        # Matches of one pairing have equal chances, so their shares add up.
-        return (rows.select(*pairing, *[w.cast("double").alias(s) for w, s in zip(weights, SHARES)])
-                .groupBy(*pairing).agg(*[F.sum(s).alias(s) for s in SHARES], F.count("*").alias("n"))
-                .withColumn("kind", F.lit(kind)))
 
+def result_shares(fixtures: DataFrame) -> DataFrame:
+    """Home wins, draws and away wins per season and pairing."""
     goals, conceded = F.col("home_goals"), F.col("away_goals")
     played = fixtures.withColumn("competition", competition_slug("league")).where(
         "home_goals is not null and away_goals is not null")
-    results = shares(played, "result", [(goals > conceded).cast("int"), (goals == conceded).cast("int"), (goals < conceded).cast("int")])
+    return _shares(played, "result", [(goals > conceded).cast("int"), (goals == conceded).cast("int"), (goals < conceded).cast("int")])
+
+
+def club_strengths(fixtures: DataFrame, odds: DataFrame) -> DataFrame:
+    """Strengths of every club of a season by results and by opening prices.
+
+    Ratings are exp(strength): 1 is average, and all of a season multiply to 1.
+    A club without results, or without prices, has no rating there.
+    """
     prices = ["home_win_opening", "draw_opening", "away_win_opening"]
     priced = odds.where("home_team is not null and away_team is not null").where(" and ".join(f"{p} > 0" for p in prices))
     inverse = [1 / F.col(p).cast("double") for p in prices]
-    quoted = shares(priced, "price", [i / sum(inverse[1:], inverse[0]) for i in inverse])
-    return results.unionByName(quoted).groupBy(*SEASON).applyInPandas(_rate, RATINGS)
+    quoted = _shares(priced, "price", [i / sum(inverse[1:], inverse[0]) for i in inverse])
+    return result_shares(fixtures).unionByName(quoted).groupBy(*SEASON).applyInPandas(_rate, RATINGS)
 
 
 def run_club_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:

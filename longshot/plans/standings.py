@@ -12,6 +12,13 @@ LEAGUE_ROUND = r"^Regular Season - (-?[0-9]+)\z"
 TOTALS = ["played", "won", "drawn", "lost", "goals_for", "goals_against"]
 
 
+def league_matches(fixtures: DataFrame) -> DataFrame:
+    """Matches of numbered league rounds; ``round`` is the number."""
+    number = F.regexp_extract("round", LEAGUE_ROUND, 1).try_cast("int")
+    return fixtures.select("league", "season", number.alias("round"), "home_team", "away_team", "home_goals", "away_goals"
+                           ).where(F.col("round").isNotNull())
+
+
 def standings_by_round(fixtures: DataFrame) -> DataFrame:
     """The league table after every round in which a match was played.
 
@@ -20,9 +27,7 @@ def standings_by_round(fixtures: DataFrame) -> DataFrame:
     and goals share a position.
     """
     season, club = ["league", "season"], ["league", "season", "club"]
-    number = F.regexp_extract("round", LEAGUE_ROUND, 1).try_cast("int")
-    matches = fixtures.select(*season, number.alias("round"), "home_team", "away_team", "home_goals", "away_goals"
-                              ).where(F.col("round").isNotNull())
+    matches = league_matches(fixtures)
     played = matches.where("home_goals is not null and away_goals is not null")
 
     def side(team: str, scored: str, conceded: str) -> Column:
