@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.functions.documents import is_complete_json
 from longshot.functions.urls import match_id
 from longshot.operators.ingest import FIRST_SECOND, LAST_SECOND, epoch_to_wall_clock
 
@@ -84,13 +85,44 @@ def _parsed(text: str):
     return json.loads(text, parse_int=lambda n: int(n) if len(n) <= LONGEST_WHOLE else float(n))
 
 
+def _paths(bookie_id: str) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Where a payload holds a bookmaker's two epochs and six prices, and the two scores."""
+    market = ("d", "oddsdata", "back", MARKET)
+    return ([(*market, part, bookie_id, "0") for part in ("openingChangeTime", "changeTime")],
+            [(*market, part, bookie_id, outcome) for part in ("openingOdd", "odds") for outcome in OUTCOMES],
+            [("d", key) for key in SCORE_KEYS])
+
+
+def _cut(value, paths: list[tuple]):
+    """A document with nothing but the given paths. Whatever is absent stays
+    absent, and an object or array where none belongs becomes null."""
+    if not all(paths):
+        return None if isinstance(value, (dict, list)) else value
+    if not isinstance(value, dict):
+        return None
+    return {key: _cut(value[key], [p[1:] for p in paths if p[0] == key])
+            for key in dict.fromkeys(p[0] for p in paths) if key in value}
+
+
+def needed_parts(decoded: DataFrame, bookie_id: str = "16") -> DataFrame:
+    """Decoded payloads cut down to what one bookmaker's odds rows need, a few
+    hundred bytes each. A text that isn't JSON becomes empty; NULL stays NULL."""
+    paths = sum(_paths(bookie_id), [])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            texts = [json.dumps(_cut(_parsed(text), paths)) if complete else None if text is None else ""
+                     for text, complete in zip(pdf["plaintext"], pdf["complete"])]
+            yield pdf.drop(columns="complete").assign(plaintext=pd.Series(texts, pdf.index, object))
+    return decoded.withColumn("complete", is_complete_json("plaintext")).mapInPandas(run, decoded.schema)
+
+
 def classify(odds_text: str, score_text: str, bookie_id: str) -> tuple:
     """(status, opening epoch, closing epoch, six prices, two scores)."""
     odds, score = _parsed(odds_text), _parsed(score_text)
-    market = ("d", "oddsdata", "back", MARKET)
-    epochs = [_find(odds, *market, part, bookie_id, "0") for part in ("openingChangeTime", "changeTime")]
-    prices = [_find(odds, *market, part, bookie_id, outcome) for part in ("openingOdd", "odds") for outcome in OUTCOMES]
-    scores = [_find(score, "d", key) for key in SCORE_KEYS]
+    epoch_paths, price_paths, score_paths = _paths(bookie_id)
+    epochs, prices = ([_find(odds, *path) for path in paths] for paths in (epoch_paths, price_paths))
+    scores = [_find(score, *path) for path in score_paths]
 
     unusable = [not _is_number(e) or not FIRST_SECOND <= e <= LAST_SECOND for e in epochs]
     wrong = any(unusable) or any(v is WRONG for v in prices + scores)

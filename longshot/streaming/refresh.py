@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from longshot import schemas
 from longshot.operators import merge as M
-from longshot.operators.odds import extract_odds, usable_odds
+from longshot.operators.odds import extract_odds, needed_parts, usable_odds
 from longshot.plans.analytics import refresh_analytics, refreshed_rows
 from longshot.plans.fixtures import fixture_batch
 from longshot.plans.merges import DATA_AS_OF, job_store, save_base_table, ts
@@ -142,39 +142,45 @@ class PayloadsRefresh(FixturesRefresh):
 class CapturesRefresh(Refresh):
     """Captured responses turned into the latest odds row per match page.
 
-    The stream's state holds each page's latest payloads. The rows extracted
-    from them are kept per page and upserted into historical_odds.
+    The stream's state holds, for each page, the few values that are read of
+    its latest payloads. Each micro-batch appends what became of its pages to a
+    log and upserts their odds into historical_odds.
     """
 
-    ROWS = "captured_match_odds"
+    LOG = "captured_match_odds"
+    ORDER = ["odds_seq", "score_seq"]  # both only ever grow
 
     def __init__(self, store: TableStore, links: DataFrame, key: bytes, seed_dir: str | None = None,
                  now: str = DATA_AS_OF):
         super().__init__(store, seed_dir, now)
         self.links = links
         self.key = key
+        self.log = f"{store.root}/{self.LOG}"
 
     def run(self, landed: DataFrame, checkpoint: str) -> None:
-        run_available(R.latest_payloads(R.decode_payloads(landed, self.key)), self, checkpoint)
+        run_available(R.latest_payloads(needed_parts(R.decode_payloads(landed, self.key))), self, checkpoint)
 
     def __call__(self, latest: DataFrame, epoch: int) -> None:
         latest = materialize(latest)
         links = L.latest_links(self.links).withColumnRenamed("url", "match_url")
-        rows = materialize(extract_odds(R.complete_pairs(latest).join(links, "match_url"), keep_dropped=True))
-        # Pages that changed replace their earlier rows, also with nothing.
-        if self.store.exists(self.ROWS):
-            kept = self.store.read(self.ROWS).join(latest.select("match_url"), "match_url", "left_anti")
-            self.store.write(kept.unionByName(rows), self.ROWS)
-        else:
-            self.store.write(rows, self.ROWS)
-        batch = (usable_odds(rows).drop("status").withColumn("updated_at", ts(self.now))
+        # Texts that weren't JSON are empty.
+        rows = extract_odds(latest.where("odds_text != '' and score_text != ''").join(links, "match_url"), keep_dropped=True)
+        # A page without a row is logged too: it replaces an earlier one with nothing.
+        rows = materialize(latest.select("match_url", *self.ORDER).join(rows, "match_url", "left"))
+        rows.write.mode("append").parquet(self.log)
+        batch = (usable_odds(rows).drop("status", *self.ORDER).withColumn("updated_at", ts(self.now))
                  .withColumn("seq", F.lit(epoch).cast("bigint")))
         merged = M.merge(self.current("historical_odds"), M.dedup_odds(batch), M.odds_spec(ts(self.now)))
         save_base_table(self.store, merged, "historical_odds")
 
     def result(self) -> DataFrame:
-        """Odds rows of every match page captured so far."""
-        return usable_odds(self.store.read(self.ROWS))
+        """Odds rows of every match page captured so far.
+
+        Of a page's log entries the one from the latest payloads counts, so one
+        that a replayed micro-batch wrote again does no harm.
+        """
+        logged = self.store.spark.read.parquet(self.log)
+        return usable_odds(M.latest_per_key(logged, ["match_url"], self.ORDER)).drop(*self.ORDER)
 
 
 # --------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from longshot.functions.documents import is_complete_json
 from longshot import schemas
 from longshot.functions.codec import derive_key, encode_body, with_plaintext
-from longshot.operators.odds import classify, extract_odds
+from longshot.operators.odds import _cut, _paths, classify, extract_odds, needed_parts
 from longshot.plans import odds as J
 from longshot.plans import odds_sql as Q
 from longshot.sources import listing as L
@@ -110,6 +110,12 @@ def _odds(**change):
 SCORE = '{"d": {"homeResult": "2", "awayResult": "1"}}'
 
 
+def parts_of(*texts):
+    """Payloads cut down to what is read of them."""
+    paths = sum(_paths("16"), [])
+    return [json.dumps(_cut(json.loads(text), paths)) for text in texts]
+
+
 @pytest.mark.parametrize("odds,score,status", [
     (_odds(), SCORE, "ok"),
     (_odds(), '{"d": {"homeResult": "2"}}', "no_score"),
@@ -124,6 +130,17 @@ SCORE = '{"d": {"homeResult": "2", "awayResult": "1"}}'
 ])
 def test_classification(odds, score, status):
     assert classify(odds, score, "16")[0] == status
+    assert classify(*parts_of(odds, score), "16") == classify(odds, score, "16")
+
+
+def test_needed_parts_are_small(spark):
+    """The payload is made up for the test."""
+    odds = json.loads(_odds())
+    odds["d"]["oddsdata"]["back"]["E-1-2-0-0-0"]["odds"].update({str(b): {"0": "1.5"} for b in range(100, 900)})
+    texts = [json.dumps(odds), "no JSON", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq long, plaintext string")
+    got = [r.plaintext for r in needed_parts(rows).orderBy("seq").collect()]
+    assert got[1:] == ["", None] and len(got[0]) < 500 and json.loads(got[0]) == json.loads(parts_of(_odds(), "{}")[0])
 
 
 def test_values_and_blanks():
