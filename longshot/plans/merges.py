@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from longshot import schemas
 from longshot.operators import merge as M
 from longshot.session import warehouse_dir
+from longshot.sources.bucketed import BucketedStore
 from longshot.sources.tables import (TableStore, conform, describe_columns, ensure_table,
                                      landed_path, materialize, read_table)
 
@@ -104,6 +105,25 @@ def run_upsert_fixtures_seasonless(spark: SparkSession, tables_dir: str) -> Data
     return stored if merged is None else merged
 
 
+def _into_buckets(spark: SparkSession, tables_dir: str, name: str) -> BucketedStore:
+    """A new store that holds a landed base table in buckets of its key."""
+    store = BucketedStore(spark, f"{warehouse_dir(spark)}/bucketed-{uuid.uuid4().hex[:12]}",
+                          buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store.adopt(conform(read_table(spark, tables_dir, name), schemas.BASE_TABLES[name]), name)
+    return store
+
+
+def run_upsert_odds_in_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the stored odds into buckets of their id, then merge the landed
+    batch, which is all that this merge shuffles."""
+    return run_upsert_odds(spark, tables_dir, store=_into_buckets(spark, tables_dir, "historical_odds"))
+
+
+def run_upsert_fixtures_in_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for fixtures, in buckets of season, round and both teams."""
+    return run_upsert_fixtures(spark, tables_dir, store=_into_buckets(spark, tables_dir, "fixtures"))
+
+
 def run_dedup_odds_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.dedup_odds(read_table(spark, tables_dir, "odds_updates"))
 
