@@ -13,6 +13,7 @@ from longshot import schemas
 from longshot.functions.codec import derive_key, encode_body, with_plaintext
 from longshot.operators.odds import _cut, _paths, classify, extract_odds, needed_parts
 from longshot.plans import odds as J
+from longshot.plans.accuracy import price_losses
 from longshot.plans import odds_sql as Q
 from longshot.sources import listing as L
 from longshot.sources.tables import read_table
@@ -279,3 +280,33 @@ def test_pairing_carries_no_texts_through_aggregates(spark):
     assert rows_of(paired) == rows_of(R.complete_pairs(R.latest_payloads(R.decode_payloads(responses, key))))
     plan = paired._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_filters_on_payloads_do_not_decode_them_again(spark):
+    responses, key = read_table(spark, tables_dir("odd"), "responses"), J.payload_key(spark)
+    decoded, paired = R.decode_payloads(responses, key), R.pair_responses(responses, key)
+    links = L.extract_match_links(read_table(spark, tables_dir("odd"), "listing_html"))
+    for rows in (decoded.where("plaintext like '{%' and length(plaintext) > 2"), paired,
+                 J.odds_batch(links, responses, key), price_losses(paired)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("aesDecrypt" in step for step in plan)
+        assert not any("aesDecrypt" in step for step in plan if "Filter" in step.split("(")[0])
+
+
+def test_each_latest_payload_is_decoded_once(spark):
+    responses, key = read_table(spark, tables_dir("odd"), "responses"), J.payload_key(spark)
+    asked = []
+
+    def fetch(wanted):
+        asked.append(wanted)
+        return R.decode_payloads(responses.join(wanted, ["match_url", "seq"], "left_semi"), key)
+    pages = R.pair_payloads(R.decode_payloads(responses, key), fetch).select("match_url")
+    assert [w.join(pages, "match_url").count() for w in asked] == [pages.count()] * 2
+
+
+def test_foreign_characters_in_bodies_are_skipped(spark):
+    texts = spark.createDataFrame([("made up",), ("x" * 500,)], "t string")
+    clean = texts.select("t", encode_body("t", KEY, F.lit(bytearray(16))).alias("body"))
+    mixed = clean.withColumn("body", F.concat(F.substr("body", F.lit(1), F.lit(9)), F.lit("\n*é\n"), F.substr("body", F.lit(10))))
+    for lenient in (False, True):
+        assert all(r.t == r.plaintext for r in with_plaintext(clean.union(mixed), "body", KEY, lenient=lenient).collect())
