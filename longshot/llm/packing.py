@@ -37,6 +37,7 @@ from longshot.sources.tables import read_table
 # Queues in the table: the largest sources, by tokens, and one that all further
 # sources share, which bounds the table whatever the corpus holds.
 MAX_QUEUES = 1000
+CACHED_MARKS = 20_000  # runs of closing marks that a Python worker keeps
 ENCODED_SCHEMA = "doc_id long, source string, chunk int, start_in_chunk long, n_tokens long, tokens binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long, source string")
@@ -69,7 +70,7 @@ def _word_ids(tokenizer_path: str) -> WordCache:
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     model = tokenizer.model
-    parts: dict[str, bytes] = {}
+    marks: dict[str, bytes] = {}
 
     def encode_part(part: str) -> bytes:
         letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode()])
@@ -78,17 +79,23 @@ def _word_ids(tokenizer_path: str) -> WordCache:
 
     def compute(words: list[str]) -> list[bytes]:
         # Plain words differ mostly in case and in closing marks, so their
-        # lower-case stems and their marks are encoded once.
-        if len(parts) > cache.limit:
-            parts.clear()
+        # lower-case stems and their marks are encoded once. A stem is a word
+        # itself and has its place among them.
+        if len(marks) > CACHED_MARKS:
+            marks.clear()
         found, other = [], []
         for word in words:
             plain = PLAIN_WORD(word)
             ids = b""
-            for part in (plain[1].lower(), plain[2]) if plain else ():
-                if part and part not in parts:
-                    parts[part] = encode_part(part)
-                ids += parts[part] if part else b""
+            if plain:
+                stem, end = plain[1].lower(), plain[2]
+                if stem not in cache:
+                    cache[stem] = encode_part(stem)
+                ids = cache[stem]
+                if end:
+                    if end not in marks:
+                        marks[end] = encode_part(end)
+                    ids += marks[end]
             found.append(ids)
             if not plain:
                 other.append(len(found) - 1)

@@ -169,6 +169,13 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(turns.limit(0)).collect() == []
 
 
+def test_words_of_one_stem_share_its_tokens():
+    cache = packing._word_ids(tokenizer_file("word_bpe_49k.json"))
+    cache.prepare(["Greenstone,", "GREENSTONE"])
+    assert cache["GREENSTONE"] is cache["greenstone"]
+    assert cache["Greenstone,"][:len(cache["greenstone"])] == cache["greenstone"]
+
+
 def test_lattice(docs, empty):
     import sentencepiece
 
