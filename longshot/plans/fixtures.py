@@ -16,7 +16,7 @@ from longshot.operators import ingest
 from longshot.operators import merge as M
 from longshot.plans.merges import DATA_AS_OF, current_table, job_store, save_base_table, ts
 from longshot.sources import fixture_payloads as P
-from longshot.sources.tables import TableStore, materialize, read_table
+from longshot.sources.tables import TableStore, materialize, read_table, spread
 
 
 def fixture_batch(payloads: DataFrame, aliases: DataFrame, now: str = DATA_AS_OF,
@@ -46,7 +46,7 @@ def daily_load(stored: DataFrame, payloads: DataFrame, aliases: DataFrame,
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "fixture_payloads")
+    return spread(read_table(spark, tables_dir, "fixture_payloads"))
 
 
 def run_fixture_elements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def parsed(payloads: DataFrame) -> DataFrame:
                     | (F.coalesce(F.size(err_arr), F.lit(0)) > 0), F.lit("provider_error"))
               .when(response.isNull(), F.lit("no_response")))
     whole = F.when(is_complete_json("body"), F.try_parse_json("body"))
-    return payloads.withColumn("doc", whole).withColumn("reason", reason)
+    # Filters stay above an explode; otherwise they would parse the body again
+    # for each use of the document.
+    return payloads.withColumn("doc", F.explode(F.array(whole))).withColumn("reason", reason)
 
 
 def rejects(payloads: DataFrame) -> DataFrame:

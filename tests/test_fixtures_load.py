@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from longshot import schemas
 from longshot.operators import ingest
@@ -84,3 +87,15 @@ def test_daily_load_replay_changes_nothing(spark):
     once = J.daily_load(read_table(spark, folder, "fixtures"), payloads, aliases)
     twice = J.daily_load(once, payloads, aliases)
     assert rows_of(once) == rows_of(twice)
+
+
+def test_payloads_of_one_file_are_parsed_once_and_by_several_tasks(spark, tmp_path):
+    rows = [("epl", 2024, datetime(2025, 1, 1, 0, i), '{"response": []}' if i % 2 else "{") for i in range(40)]
+    spark.createDataFrame(rows, "league string, year int, fetched_at timestamp_ntz, body string").coalesce(1).write.parquet(
+        str(tmp_path / "fixture_payloads.parquet"))
+    payloads = J._payloads(spark, str(tmp_path))
+    assert payloads.select(F.spark_partition_id()).distinct().count() > 1
+    failed = P.rejects(payloads)
+    assert failed.count() == 20
+    plan = failed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("parseJson" in step for step in plan if "Filter" in step.split("(")[0])
