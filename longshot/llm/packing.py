@@ -27,6 +27,7 @@ from struct import pack as pack_bytes
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,13 +38,16 @@ from longshot.sources.tables import read_table
 # Queues in the table: the largest sources, by tokens, and one that all further
 # sources share, which bounds the table whatever the corpus holds.
 MAX_QUEUES = 1000
-CACHED_MARKS = 20_000  # runs of closing marks that a Python worker keeps
+COMPARED = 1 << 20  # pairs of a packet and a queue that are held at once
+SPLIT_BYTES = 8 << 20  # of texts that are split into words at a time
+KEPT_PARTS = 1_000_000  # words and marks whose ids a Python worker keeps, at some 40 bytes each
 ENCODED_SCHEMA = "doc_id long, source string, chunk int, start_in_chunk long, n_tokens long, tokens binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long, source string")
 # Letters that each have one simple lower-case form, then marks. Tokenizers
 # keep the two apart.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*+,./:;?|]*)").fullmatch
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN_WORD = rf"\A(?P<stem>{LETTERS})(?P<marks>[!#$%&*+,./:;?|]*)\z"
 
 
 def _byte_letters() -> list[str]:
@@ -70,7 +74,7 @@ def _word_ids(tokenizer_path: str) -> WordCache:
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     model = tokenizer.model
-    marks: dict[str, bytes] = {}
+    is_plain = re.compile(LETTERS).fullmatch
 
     def encode_part(part: str) -> bytes:
         letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode()])
@@ -78,59 +82,111 @@ def _word_ids(tokenizer_path: str) -> WordCache:
         return pack_bytes(f"<{len(ids)}I", *ids)
 
     def compute(words: list[str]) -> list[bytes]:
-        # Plain words differ mostly in case and in closing marks, so their
-        # lower-case stems and their marks are encoded once. A stem is a word
-        # itself and has its place among them.
-        if len(marks) > CACHED_MARKS:
-            marks.clear()
+        # Words of plain letters that differ in case share the ids of their
+        # lower-case form, which is a word itself and has its place among them.
         found, other = [], []
         for word in words:
-            plain = PLAIN_WORD(word)
-            ids = b""
-            if plain:
-                stem, end = plain[1].lower(), plain[2]
+            if is_plain(word):
+                stem = word.lower()
                 if stem not in cache:
                     cache[stem] = encode_part(stem)
-                ids = cache[stem]
-                if end:
-                    if end not in marks:
-                        marks[end] = encode_part(end)
-                    ids += marks[end]
-            found.append(ids)
-            if not plain:
-                other.append(len(found) - 1)
+                found.append(cache[stem])
+            else:
+                other.append(len(found))
+                found.append(b"")
         for i, encoding in zip(other, tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
             found[i] = np.array(encoding.ids, "<u4").tobytes()
         return found
 
-    cache = WordCache(compute)
+    cache = WordCache(compute, limit=20_000)
     return cache
 
 
+class KnownParts:
+    """Token ids of the words and marks seen so far, and of the end of a text.
+
+    They are two Arrow columns, which take a fraction of the memory of Python
+    objects and are searched for all words of a batch at once.
+    """
+
+    def __init__(self, tokenizer_path: str, end_id: int):
+        self.words = _word_ids(tokenizer_path)
+        # The end of a text comes first; no part of a text is null.
+        self.none = pa.array([None], pa.string()), pa.array([pack_bytes("<I", end_id)], pa.large_binary())
+        self.parts, self.ids = self.none
+
+    def places(self, parts: pa.Array) -> np.ndarray:
+        """Where the ids of ``parts`` lie; those not seen before are encoded.
+
+        Places hold until the next call, which may start afresh when full.
+        """
+        found = pc.index_in(parts, value_set=self.parts)
+        if len(self.parts) + found.null_count > KEPT_PARTS:
+            self.parts, self.ids = self.none
+            found = pa.nulls(len(parts), pa.int32())
+        places = found.fill_null(0).to_numpy().copy()
+        places[places == 0] = len(self.parts) + np.arange(found.null_count)
+        new = parts.filter(found.is_null())
+        words = new.to_pylist()
+        self.words.prepare(words)
+        self.parts = pa.concat_arrays([self.parts, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array([self.words[w] for w in words], pa.large_binary())])
+        return places
+
+
+@functools.lru_cache(maxsize=1)
+def _known_parts(tokenizer_path: str, end_id: int) -> KnownParts:
+    return KnownParts(tokenizer_path, end_id)
+
+
+def encode_texts(texts: pa.Array, known: KnownParts) -> pa.Array:
+    """Token ids of each text and its end.
+
+    Plain words differ mostly in case and in closing marks, so their lower-case
+    stems and their marks are looked up by themselves, each once.
+    """
+    for space in "\n\t\r":
+        texts = pc.replace_substring(texts, space, " ")
+    split = pc.split_pattern(texts, " ")
+    words = split.flatten().dictionary_encode()
+    plain = pc.extract_regex(words.dictionary, PLAIN_WORD)
+    stems = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "stem")), words.dictionary).dictionary_encode()
+    marks = pc.fill_null(pc.struct_field(plain, "marks"), "").dictionary_encode()
+    places = known.places(pa.concat_arrays([stems.dictionary, marks.dictionary]))
+
+    # Each word is its stem and its marks; an end follows the last word of a text.
+    pairs = np.stack([places[stems.indices], places[len(stems.dictionary):][marks.indices]], axis=1)
+    ends = 2 * np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
+    order = np.insert(pairs[words.indices].ravel(), ends, 0)
+    _, offsets, data = known.ids.take(pa.array(order)).buffers()
+    # The ids lie end to end, so a text's reach from the end of the one before to its own.
+    bounds = np.frombuffer(offsets, np.int64)[np.append(0, ends + np.arange(1, len(ends) + 1))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), data])
+
+
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str,
                    end_id: int) -> Iterator[pa.RecordBatch]:
     """Token ids of each text, and where it stands among its source's tokens
     in this partition."""
-    cache = _word_ids(tokenizer_path)
+    known = _known_parts(tokenizer_path, end_id)
     chunk = TaskContext.get().partitionId()
-    end = np.array([end_id], "<u4").tobytes()
     sent: dict[str, int] = {}
     for batch in batches:
-        sources = batch.column("source").to_pylist()
-        texts = batch.column("text").to_pylist()
-        tokens = []
-        for at in range(0, len(texts), 64):  # bounds the word lists held at once
-            words = [re.sub("[\n\t\r]", " ", t or "").split(" ") for t in texts[at:at + 64]]
-            cache.prepare(w for ws in words for w in ws)
-            tokens += [b"".join(map(cache.__getitem__, ws)) + end for ws in words]
-        starts = []
-        for source, ids in zip(sources, tokens):
-            starts.append(sent.get(source, 0))
-            sent[source] = starts[-1] + len(ids) // 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("source"), pa.array([chunk] * len(texts), pa.int32()),
-             pa.array(starts, pa.int64()), pa.array([len(t) // 4 for t in tokens], pa.int64()),
-             pa.array(tokens, pa.binary())], names=[f.split()[0] for f in ENCODED_SCHEMA.split(", ")])
+        texts = pc.fill_null(batch.column("text"), "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SPLIT_BYTES
+        firsts = [*np.unique(group, return_index=True)[1].tolist(), len(texts)]
+        for first, after in zip(firsts, firsts[1:]):
+            rows = batch.slice(first, after - first)
+            tokens = encode_texts(texts.slice(first, after - first), known)
+            lengths = pc.binary_length(tokens).to_numpy() // 4
+            starts = []
+            for source, n in zip(rows.column("source").to_pylist(), lengths.tolist()):
+                starts.append(sent.get(source, 0))
+                sent[source] = starts[-1] + n
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), rows.column("source"), pa.array([chunk] * len(rows), pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), tokens.cast(pa.binary())],
+                names=[f.split()[0] for f in ENCODED_SCHEMA.split(", ")])
 
 
 @dataclass(frozen=True)
@@ -162,20 +218,30 @@ class Queues:
         return (before.sum(axis=1) + (after - before)[:, :queue].sum(axis=1)
                 + packets * self.packets[queue] - before[:, queue])
 
-    def cut(self, queue: int, start: int, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cut(self, queue: int, start: int, length: int, window: int) -> np.ndarray:
         """(start, length, place) of the pieces of a queue's tokens from ``start`` on."""
+        return self.cut_all(queue, np.array([start]), np.array([length]), window)[1:]
+
+    def cut_all(self, queue: int, start: np.ndarray, length: np.ndarray, window: int) -> np.ndarray:
+        """Pieces of stretches of a queue's tokens: which stretch each is of, its
+        start there, its length, and its place (four rows, a column per piece)."""
         size = int(self.packets[queue])
-        packets = np.arange(start // size, (start + length - 1) // size + 1)
-        at = np.maximum(packets * size, start)
-        ends = np.minimum((packets + 1) * size, start + length)
+        stretch, k = _counted((start + length - 1) // size - start // size + 1)
+        packets = start[stretch] // size + k
+        at = np.maximum(packets * size, start[stretch])
+        ends = np.minimum((packets + 1) * size, (start + length)[stretch])
         place = self.places(queue, packets) + at - packets * size
         # A packet that crosses the end of a sequence is cut there.
-        n_cuts = (place + ends - at - 1) // window - place // window + 1
-        piece = np.repeat(np.arange(len(packets)), n_cuts)
-        k = np.arange(len(piece)) - np.repeat(np.cumsum(n_cuts) - n_cuts, n_cuts)
+        piece, k = _counted((place + ends - at - 1) // window - place // window + 1)
         low = np.maximum((place[piece] // window + k) * window, place[piece])
         high = np.minimum((place[piece] // window + k + 1) * window, place[piece] + (ends - at)[piece])
-        return at[piece] + low - place[piece] - start, high - low, low
+        return np.stack([stretch[piece], (at - start[stretch] - place)[piece] + low, high - low, low])
+
+
+def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index as often as its count says, and its repetitions numbered from 0."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch], queues: Queues, window: int) -> Iterator[pa.RecordBatch]:
@@ -183,21 +249,23 @@ def cut_batches(batches: Iterator[pa.RecordBatch], queues: Queues, window: int)
     packets and the sequences end."""
     names = [f.split()[0] for f in PIECES_SCHEMA.split(", ")]
     for batch in batches:
-        rows = batch.to_pydict()
-        parent, crc, found = [], [], []
-        for i, ids in enumerate(rows["tokens"]):
-            pieces = np.stack(queues.cut(rows["queue"][i], rows["position"][i], rows["n_tokens"][i], window))
-            found.append(pieces)
-            parent += [i] * pieces.shape[1]
-            view = memoryview(ids)
-            crc += [zlib.crc32(view[4 * s:4 * (s + n)]) for s, n in pieces[:2].T.tolist()]
+        queue, position, n_tokens, first = (batch.column(c).to_numpy() for c in ("queue", "position", "n_tokens", "start"))
+        found = []
+        for q in np.unique(queue):
+            of_queue = np.flatnonzero(queue == q)
+            # Each packet is compared with all queues.
+            compared = n_tokens[of_queue].sum() // queues.packets[q] * len(queues.totals)
+            for rows in np.array_split(of_queue, min(len(of_queue), compared // COMPARED + 1)):
+                pieces = queues.cut_all(q, position[rows], n_tokens[rows], window)
+                found.append([rows[pieces[0]], *pieces[1:]])
         if not found:
             continue
-        start, length, place = np.concatenate(found, axis=1)
-        take = pa.array(parent, pa.int32())
-        start = start + np.array(rows["start"], np.int64)[parent]
+        parent, start, length, place = np.concatenate(found, axis=1)
+        tokens = [memoryview(ids) for ids in batch.column("tokens").to_pylist()]
+        crc = [zlib.crc32(tokens[i][4 * s:4 * (s + n)]) for i, s, n in zip(parent.tolist(), start.tolist(), length.tolist())]
+        take = pa.array(parent)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(take), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
+            [batch.column("doc_id").take(take), pa.array(start + first[parent]), pa.array(length), pa.array(crc, pa.int64()),
              batch.column("doc_tokens").take(take), pa.array(place // window), pa.array(place % window),
              batch.column("source").take(take)], names=names)
 

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -391,6 +392,27 @@ def test_plain_words_are_encoded_as_in_their_text():
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_encoded_alike_whatever_is_known(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = ["The END. the end", "", "Don't\tstop,\nSTRASSE.. \u0130 H\u0331!", "<|endoftext|> <|ENDOFTEXT|>, 9a,b. ", "the é É;"]
+    expected = [[*e.ids, 2] for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+    def encoded(known):
+        return [np.frombuffer(ids, "<u4").tolist() for ids in packing.encode_texts(pa.array(texts), known).to_pylist()]
+
+    known = packing.KnownParts(path, 2)
+    assert encoded(known) == expected
+    # Known words are not encoded again.
+    monkeypatch.setattr(known.words, "compute", None)
+    known.words.clear()
+    assert encoded(known) == expected
+    monkeypatch.undo()
+    monkeypatch.setattr(packing, "KEPT_PARTS", 3)
+    assert encoded(known) == encoded(known) == expected
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     stored = spark.read.parquet(os.path.join(folder, "documents.parquet"))
