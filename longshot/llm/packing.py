@@ -187,6 +187,8 @@ def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str,
                 [rows.column("doc_id"), rows.column("source"), pa.array([chunk] * len(rows), pa.int32()),
                  pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), tokens.cast(pa.binary())],
                 names=[f.split()[0] for f in ENCODED_SCHEMA.split(", ")])
+    # The Python worker lives on through later steps, which need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
