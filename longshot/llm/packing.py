@@ -40,7 +40,7 @@ from longshot.sources.tables import read_table
 MAX_QUEUES = 1000
 COMPARED = 1 << 20  # pairs of a packet and a queue that are held at once
 SPLIT_BYTES = 8 << 20  # of texts that are split into words at a time
-KEPT_PARTS = 1_000_000  # words and marks whose ids a Python worker keeps, at some 40 bytes each
+KEPT_PARTS = 400_000  # words and marks whose ids a Python worker keeps, at some 40 bytes each
 ENCODED_SCHEMA = "doc_id long, source string, chunk int, start_in_chunk long, n_tokens long, tokens binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long, source string")
