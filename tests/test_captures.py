@@ -310,3 +310,21 @@ def test_foreign_characters_in_bodies_are_skipped(spark):
     mixed = clean.withColumn("body", F.concat(F.substr("body", F.lit(1), F.lit(9)), F.lit("\n*é\n"), F.substr("body", F.lit(10))))
     for lenient in (False, True):
         assert all(r.t == r.plaintext for r in with_plaintext(clean.union(mixed), "body", KEY, lenient=lenient).collect())
+
+
+def test_earlier_payloads_are_decoded_only_where_a_newest_is_broken(spark, monkeypatch):
+    """Payloads are made up for the test; the newest odds of page b are an error page."""
+    rows = [(1, "a", "x/match-event/1.dat", '{"a": 1}'), (2, "a", "x/match-event/2.dat", '{"a": 2}'),
+            (3, "a", "x/postmatch-score/3.dat", '{"s": 3}'), (4, "b", "x/match-event/4.dat", '{"a": 4}'),
+            (5, "b", "x/match-event/5.dat", None), (6, "b", "x/postmatch-score/6.dat", '{"s": 6}'),
+            (7, "c", "x/match-event/7.dat", '{"a": 7}'), (8, "c", "x/other.dat", '{"s": 8}')]
+    texts = spark.createDataFrame(rows, "seq long, match_url string, response_url string, text string")
+    responses = texts.withColumn("body", F.coalesce(encode_body("text", KEY, F.lit(bytearray(16))), F.lit("<html>"))).drop("text")
+    decode, asked = R.decode_payloads, []
+
+    def noted(rows, key):
+        asked.append(sorted(r.seq for r in rows.select("seq").collect()))
+        return decode(rows, key)
+    monkeypatch.setattr(R, "decode_payloads", noted)
+    assert rows_of(R.pair_responses(responses, KEY)) == [("a", 2, '{"a": 2}', 3, '{"s": 3}'), ("b", 4, '{"a": 4}', 6, '{"s": 6}')]
+    assert asked[0] == [2, 3, 5, 6] and set(sum(asked[1:], [])) == {4, 5, 6}
