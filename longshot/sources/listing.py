@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -27,6 +28,35 @@ SITE = "https://www.oddsarchive.example"
 
 # Elements that never have an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose content is text, whatever it looks like.
+TEXT_TAGS = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
+# Tags written plainly: lower case, values in double quotes, common references.
+ATTRIBUTE = r' +([a-z][a-z0-9-]*)="([^"<&]*(?:&(?:amp|lt|gt|quot|#[0-9]+);[^"<&]*)*)"'
+PLAIN_ATTRIBUTES = re.compile(ATTRIBUTE)
+PLAIN_TAG = re.compile(r"<(?:/([a-z][a-z0-9]*)>|([a-z][a-z0-9]*)((?:%s)*) *(/?)>|!DOCTYPE [a-z]+>)"
+                       % ATTRIBUTE.replace("([", "(?:["))
+
+
+def read_tags(parser: HTMLParser, html: str) -> None:
+    """Hand all tags of a page to ``parser``.
+
+    Where every ``<`` begins a plainly written tag, one pattern finds them all
+    in a fraction of the time; the parser itself reads any other page.
+    """
+    tags = PLAIN_TAG.findall(html)
+    if len(tags) != html.count("<") or any(
+            opened in TEXT_TAGS and following[0] != opened
+            for (_, opened, _, _), following in zip(tags, [*tags[1:], ("",)])):
+        parser.feed(html)
+        parser.close()
+        return
+    for closed, opened, attributes, single in tags:
+        if closed:
+            parser.handle_endtag(closed)
+        elif opened:
+            attrs = [(name, unescape(value)) for name, value in PLAIN_ATTRIBUTES.findall(attributes)]
+            (parser.handle_startendtag if single else parser.handle_starttag)(opened, attrs)
 
 
 class MatchRowParser(HTMLParser):
@@ -76,8 +106,7 @@ def match_rows(html: str) -> list[tuple[str, str | None, str | None]]:
     """(href, home title, away title) per match row that has a linked
     first anchor, in document order."""
     parser = MatchRowParser()
-    parser.feed(html or "")
-    parser.close()
+    read_tags(parser, html or "")
     out = []
     for row in parser.rows:
         if row["first_seen"] and row["href"] is not None:
@@ -130,8 +159,7 @@ def _page_count(pages: pd.Series) -> pd.Series:
     """Largest page number that a page links to, 1 when there is none."""
     def count(html: str | None) -> int:
         parser = PagingParser()
-        parser.feed(html or "")
-        parser.close()
+        read_tags(parser, html or "")
         return max((n for n in parser.pages if n < 2**31), default=1)
 
     return pages.map(count)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from html.parser import HTMLParser
 
 import json
 import pytest
@@ -328,3 +329,30 @@ def test_earlier_payloads_are_decoded_only_where_a_newest_is_broken(spark, monke
     monkeypatch.setattr(R, "decode_payloads", noted)
     assert rows_of(R.pair_responses(responses, KEY)) == [("a", 2, '{"a": 2}', 3, '{"s": 3}'), ("b", 4, '{"a": 4}', 6, '{"s": 6}')]
     assert asked[0] == [2, 3, 5, 6] and set(sum(asked[1:], [])) == {4, 5, 6}
+
+
+class _Tags(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.seen = []
+
+    def handle_starttag(self, tag, attrs):
+        self.seen.append((tag, attrs))
+
+    def handle_endtag(self, tag):
+        self.seen.append(tag)
+
+
+@pytest.mark.parametrize("html, plain", [
+    ('<!DOCTYPE html><script src="a.js"></script><div class="a b"><a title="A &amp; Co">1 > 0</a><br/></div>', True),
+    ('<script>"<a>"</script><a>', False), ("<a title='x'></a>", False), ('<a title="&copy x">', False),
+    ("1 < 2<b>", False), ("<!-- <a> --><b>", False), ("<title><b></title><i>", False), ("", True),
+])
+def test_plain_pages_are_read_without_the_slow_parser(monkeypatch, html, plain):
+    """Pages are made up for the test."""
+    expected, got, fed = _Tags(), _Tags(), []
+    expected.feed(html)
+    expected.close()
+    monkeypatch.setattr(got, "feed", lambda text: (fed.append(text), HTMLParser.feed(got, text)))
+    L.read_tags(got, html)
+    assert got.seen == expected.seen and bool(fed) is not plain
