@@ -331,6 +331,25 @@ def test_earlier_payloads_are_decoded_only_where_a_newest_is_broken(spark, monke
     assert asked[0] == [2, 3, 5, 6] and set(sum(asked[1:], [])) == {4, 5, 6}
 
 
+def test_a_season_load_decodes_payloads_of_that_season_only(spark, monkeypatch):
+    """Payloads are made up for the test. The latest link of page c is of the season, that of page b isn't."""
+    texts = spark.createDataFrame([(i, page, f"x/{kind}/{i}.dat", text) for i, (page, (kind, text)) in enumerate(
+        (page, part) for page in "abcd" for part in (("match-event", _odds()), ("postmatch-score", '{"d": {"homeResult": 1, "awayResult": 0}}')))],
+        "seq long, match_url string, response_url string, text string")
+    responses = texts.withColumn("body", encode_body("text", KEY, F.lit(bytearray(16)))).drop("text")
+    links = spark.createDataFrame([("x", season, page, "h", "g", datetime(2025, 8, day), 1) for page, season, day in (
+        ("a", "2025-2026", 1), ("b", "2025-2026", 1), ("b", "2024-2025", 2), ("c", "2024-2025", 1), ("c", "2025-2026", 2))],
+        schemas.MATCH_LINKS)
+    decode, asked = R.decode_payloads, []
+
+    def noted(rows, key):
+        asked.extend(r.match_url for r in rows.select("match_url").collect())
+        return decode(rows, key)
+    monkeypatch.setattr(R, "decode_payloads", noted)
+    assert sorted(r.id for r in J.odds_batch(links, responses, KEY, season="2025-2026").collect()) == ["a", "c"]
+    assert set(asked) == {"a", "c"}
+
+
 class _Tags(HTMLParser):
     def __init__(self):
         super().__init__()
