@@ -16,7 +16,7 @@ from longshot.operators import ingest
 from longshot.operators import merge as M
 from longshot.plans.merges import DATA_AS_OF, current_table, job_store, save_base_table, ts
 from longshot.sources import fixture_payloads as P
-from longshot.sources.tables import TableStore, materialize, read_table, spread
+from longshot.sources.tables import TableStore, materialize, read_table, spread, written
 
 
 def fixture_batch(payloads: DataFrame, aliases: DataFrame, now: str = DATA_AS_OF,
@@ -74,7 +74,9 @@ def run_fixture_payload_rejects(spark: SparkSession, tables_dir: str, store: Tab
 def run_fixtures_daily_load(spark: SparkSession, tables_dir: str, now: str = DATA_AS_OF,
                             store: TableStore | None = None) -> DataFrame:
     store = job_store(spark, store, "fixtures_load")
-    payloads = _payloads(spark, tables_dir)
+    # Parsed once for both; only the bodies of failed payloads are kept.
+    payloads = written(P.with_items(_payloads(spark, tables_dir)).withColumn(
+        "body", F.when(F.col("reason").isNotNull(), F.col("body"))), "parsed-payloads")
     quarantine_payloads(store, payloads)
     merged = daily_load(current_table(store, tables_dir, "fixtures"), payloads,
                         read_table(spark, tables_dir, "team_aliases"), now)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longshot.functions.documents import is_complete_json
+from longshot.functions.documents import complete_json
 from longshot.schemas import FIXTURE_ELEMENT
 
 PAYLOAD_KEYS = ["league", "year", "fetched_at"]
@@ -30,25 +30,33 @@ def parsed(payloads: DataFrame) -> DataFrame:
               .when((F.coalesce(F.size(err_obj), F.lit(0)) > 0)
                     | (F.coalesce(F.size(err_arr), F.lit(0)) > 0), F.lit("provider_error"))
               .when(response.isNull(), F.lit("no_response")))
-    whole = F.when(is_complete_json("body"), F.try_parse_json("body"))
     # Filters stay above an explode; otherwise they would parse the body again
     # for each use of the document.
-    return payloads.withColumn("doc", F.explode(F.array(whole))).withColumn("reason", reason)
+    return payloads.withColumn("doc", F.explode(F.array(complete_json("body")))).withColumn("reason", reason)
+
+
+def with_items(payloads: DataFrame) -> DataFrame:
+    """Payload rows with ``reason`` and ``items``, the typed elements of the
+    ``response`` array."""
+    items = F.try_variant_get(F.col("doc"), "$.response", f"array<{FIXTURE_ELEMENT}>")
+    # Filters on the items stay above an explode as well.
+    return parsed(payloads).withColumn("items", F.explode(F.array(items))).drop("doc")
 
 
 def rejects(payloads: DataFrame) -> DataFrame:
-    """Payloads that cannot be loaded, with the first reason that applies."""
-    return parsed(payloads).where(F.col("reason").isNotNull()).drop("doc")
+    """Payloads that cannot be loaded, with the first reason that applies; also
+    takes rows of ``with_items``."""
+    p = payloads if "reason" in payloads.columns else parsed(payloads)
+    return p.where(F.col("reason").isNotNull()).drop("doc", "items")
 
 
 def elements(payloads: DataFrame, loadable_only: bool = False) -> DataFrame:
     """One typed row per element of each payload's ``response`` array;
-    repeated payload rows give repeated rows."""
-    p = parsed(payloads)
+    repeated payload rows give repeated rows. Also takes rows of ``with_items``."""
+    p = payloads if "items" in payloads.columns else with_items(payloads)
     if loadable_only:
         p = p.where(F.col("reason").isNull())
-    items = F.try_variant_get(F.col("doc"), "$.response", f"array<{FIXTURE_ELEMENT}>")
-    e = p.select(*PAYLOAD_KEYS, F.explode(items).alias("e"))
+    e = p.select(*PAYLOAD_KEYS, F.explode("items").alias("e"))
     return e.select(
         *PAYLOAD_KEYS,
         F.col("e.fixture.id").alias("fixture_id"),

@@ -99,3 +99,15 @@ def test_payloads_of_one_file_are_parsed_once_and_by_several_tasks(spark, tmp_pa
     assert failed.count() == 20
     plan = failed._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not any("parseJson" in step for step in plan if "Filter" in step.split("(")[0])
+
+
+def test_daily_load_parses_each_payload_once(spark, monkeypatch):
+    parse, bodies = P.parsed, []
+
+    def noted(payloads):
+        bodies.append(payloads.count())
+        return parse(payloads)
+    monkeypatch.setattr(P, "parsed", noted)
+    folder = tables_dir("odd")
+    J.run_fixtures_daily_load(spark, folder)
+    assert bodies == [J._payloads(spark, folder).count()]
