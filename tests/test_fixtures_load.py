@@ -101,13 +101,16 @@ def test_payloads_of_one_file_are_parsed_once_and_by_several_tasks(spark, tmp_pa
     assert not any("parseJson" in step for step in plan if "Filter" in step.split("(")[0])
 
 
-def test_daily_load_parses_each_payload_once(spark, monkeypatch):
-    parse, bodies = P.parsed, []
+def test_daily_load_parses_each_payload_once(spark, tmp_path, monkeypatch):
+    # Invented payloads, one of them broken.
+    for name, rows in (("fixture_payloads", _payloads(spark, ['{"response": []}', "{"])),
+                       ("fixtures", spark.createDataFrame([], schemas.BASE_TABLES["fixtures"])),
+                       ("team_aliases", spark.createDataFrame([], schemas.TEAM_ALIASES))):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    parse, counts = P.parsed, []
 
     def noted(payloads):
-        bodies.append(payloads.count())
+        counts.append(payloads.count())
         return parse(payloads)
     monkeypatch.setattr(P, "parsed", noted)
-    folder = tables_dir("odd")
-    J.run_fixtures_daily_load(spark, folder)
-    assert bodies == [J._payloads(spark, folder).count()]
+    assert J.run_fixtures_daily_load(spark, str(tmp_path)).count() == 0 and counts == [2]
